@@ -61,6 +61,37 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return df
 
 
+class HadoopFiles:
+    """File operations through the cluster's Hadoop file system (local, HDFS, object stores)."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self._conf)
+
+    def exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p))
+
+    def list_names(self, path: str) -> list[str]:
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+
+    def touch(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.create(p, True).close()
+
+    def delete(self, path: str) -> None:
+        """Remove a folder this library wrote earlier in the same run."""
+        p, fs = self._fs(path)
+        fs.delete(p, True)
+
+
 def local_session(app: str = "labelweave", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session configured the way the library expects (UTC, AQE, no UI)."""
     return (
