@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelweave.operators import corpus_reports as cr
 from labelweave.operators import mentions as mn
 from labelweave.operators import propagation as prop
+from labelweave.operators import sketches as sk
 from labelweave.operators.agreement import adjusted_rand_index
 from labelweave.operators.links import clean_links, graph_nodes
 from labelweave.sources import corpus as cp
@@ -248,3 +249,38 @@ def partition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted Rand index between a saved state's labels and a membership report."""
     state = _parse_label_state(read_table(spark, data_dir, "label_state_lines"))
     return adjusted_rand_index(state.records.select("node", "label"), _members(spark, data_dir))
+
+
+def approx_distinct_members_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct members mentioned per source, from HyperLogLog sketches."""
+    return sk.approx_distinct_members(_mentions(spark, data_dir))
+
+
+def approx_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention counts per community and source from theta sketches (no de-duplication pass)."""
+    tokens = cp.token_occurrences(_lines(spark, data_dir))
+    names = maybe_broadcast(_members(spark, data_dir).select(F.col("node").alias("token"), "label"))
+    return sk.approx_mention_counts(tokens.join(names, "token"))
+
+
+def approx_heavy_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most mentioned member names, from a frequent-items sketch."""
+    return sk.approx_heavy_names(_mentions(spark, data_dir))
+
+
+def line_source_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted source of every held-out line (line numbers divisible by ten)."""
+    from labelweave.operators.learning import line_source_classifier as classify
+
+    run = classify(cp.load_corpus(_lines(spark, data_dir)))
+    print(f"held-out accuracy: {run.accuracy}")
+    return run.predictions
+
+
+def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlinked character pairs sharing corpus lines, scored by graph factorisation and co-occurrence."""
+    from labelweave.operators import learning as ml
+
+    edges = clean_links(read_table(spark, data_dir, "name_links"))
+    cooc = cr.cooccurrence_links(_mentions(spark, data_dir))
+    return ml.link_prediction(edges, cooc, ml.node_embeddings(edges))

@@ -184,3 +184,17 @@ def community_stability_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of seeded-tie runs with the smallest-label run, per seed."""
     edges = _edges(spark, data_dir)
     return comm.seed_stability(edges, seeds=[0, 1, 2, 3])
+
+
+def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate out-degree quantiles over source nodes, for sizing skew handling."""
+    from labelweave.operators.sketches import approx_degree_quantiles as quantiles
+
+    return quantiles(lk.node_degrees(_edges(spark, data_dir)))
+
+
+def node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out- and in-vectors per character from implicit ALS on the weighted link matrix."""
+    from labelweave.operators.learning import node_embeddings as embed
+
+    return embed(_edges(spark, data_dir))
