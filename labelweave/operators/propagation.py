@@ -39,7 +39,12 @@ from pyspark.sql.types import (
 from labelweave.functions import tie_hash
 from labelweave.operators.links import graph_nodes, merge_repeated_links
 from labelweave.operators.ranking import number_rows
-from labelweave.session import BROADCAST_MAX_ROWS, checkpoint, row_count_at_most
+from labelweave.session import (
+    BROADCAST_MAX_ROWS,
+    bucketed_table,
+    checkpoint,
+    drop_bucketed_table,
+)
 
 STATS_SCHEMA = StructType(
     [
@@ -108,31 +113,53 @@ def pick_labels_with_ties(votes: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedGraph:
-    """Edges laid out once for many rounds.
-
-    When the node count is small enough, the label table is broadcast and the
-    merged edges stay evenly partitioned. Otherwise edges into "hot" targets
-    (in-degree above ``edges / partitions``; there can be at most ``partitions``
-    of them, so their labels are always small enough to broadcast) are kept
-    apart from the rest, which is hash-partitioned by target once so that each
-    round only shuffles the label table.
+    """Merged edges laid out once for all rounds.
+
+    ``local`` (the label table is small enough to broadcast): edges are stored
+    bucketed by source, and label tables are stored bucketed by node. A round
+    then joins the broadcast labels on the edge target and aggregates votes per
+    ``(source, label)`` and per node inside each bucket, with no shuffle.
+    Sources with more than ``edges / buckets`` out-edges (at most ``buckets`` of
+    them) are kept apart and go through a shuffled, partially aggregated path,
+    so no bucket carries a hot source.
+
+    ``split`` (too many nodes to broadcast): edges are stored bucketed by target,
+    so the label table (bucketed by node) meets them without a shuffle; votes are
+    then aggregated with two shuffles of partial sums. Edges into targets with
+    more than ``edges / buckets`` in-edges are kept apart and joined to the
+    broadcast labels of those few targets.
     """
 
     mode: str
-    edges: DataFrame
-    cold: DataFrame | None = None
+    buckets: int
+    cold: DataFrame
     hot: DataFrame | None = None
     hot_nodes: DataFrame | None = None
+    tables: list[tuple[str, str]] = field(default_factory=list)
 
-    def votes(self, labels: DataFrame) -> DataFrame:
-        if self.mode == "broadcast":
-            return label_votes(self.edges, labels, broadcast_labels=True)
-        targets = labels.select(F.col("node").alias("dst"), "label")
-        hot_targets = F.broadcast(targets.join(F.broadcast(self.hot_nodes), "dst"))
-        joined = self.cold.join(targets, "dst").unionByName(self.hot.join(hot_targets, "dst"))
-        return joined.groupBy(F.col("src").alias("node"), "label").agg(
-            F.sum("weight").alias("score")
-        )
+    def release(self, spark: SparkSession) -> None:
+        """Drop the edge tables written for this graph."""
+        for name, path in self.tables:
+            drop_bucketed_table(spark, name, path)
+        self.tables.clear()
+
+
+def _summed_votes(joined: DataFrame) -> DataFrame:
+    return joined.groupBy(F.col("src").alias("node"), "label").agg(F.sum("weight").alias("score"))
+
+
+def _own_rows(labels: DataFrame) -> DataFrame:
+    return labels.select("node", "label", F.lit(None).cast("decimal(38,12)").alias("score"))
+
+
+def _decide(stream: DataFrame, tie_break: str, seed: int, round_no: int) -> DataFrame:
+    """Per node: the winning voted label and the previous label (the row without a score)."""
+    pref = F.when(F.col("score").isNotNull(), _preference(tie_break, seed, round_no))
+    best = stream.groupBy("node").agg(
+        F.min_by("label", pref).alias("new_label"),
+        F.max(F.when(F.col("score").isNull(), F.col("label"))).alias("prev_label"),
+    )
+    return best.select("node", "prev_label", F.coalesce("new_label", "prev_label").alias("label"))
 
 
 def prepare_graph(edges: DataFrame, broadcast_labels: bool) -> PreparedGraph:
@@ -142,22 +169,23 @@ def prepare_graph(edges: DataFrame, broadcast_labels: bool) -> PreparedGraph:
     against the broadcast limit.
     """
     spark = edges.sparkSession
-    merged = merge_repeated_links(edges).select("src", "dst", "weight")
-    if broadcast_labels:
-        return PreparedGraph("broadcast", checkpoint(merged))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged = checkpoint(merged)
-    n_edges = merged.count()
-    limit = max(1, n_edges // parts)
-    hot_nodes = checkpoint(
-        merged.groupBy("dst").count().where(F.col("count") > limit).select("dst")
-    )
-    hot_flag = merged.join(F.broadcast(hot_nodes.withColumn("_hot", F.lit(True))), "dst", "left")
-    cold = checkpoint(
-        hot_flag.where(F.col("_hot").isNull()).select("src", "dst", "weight").repartition(parts, "dst")
+    obs = Observation("edges")
+    merged = checkpoint(
+        merge_repeated_links(edges).select("src", "dst", "weight").observe(obs, F.count(F.lit(1)).alias("n"))
     )
-    hot = checkpoint(hot_flag.where(F.col("_hot")).select("src", "dst", "weight"))
-    return PreparedGraph("split", merged, cold=cold, hot=hot, hot_nodes=hot_nodes)
+    limit = max(1, int(obs.get["n"]) // parts)
+    key = "src" if broadcast_labels else "dst"
+    # Each hot node holds more than 1/parts of the edges, so there are fewer than
+    # ``parts`` of them and the list is safe to bring to the driver.
+    hot = [r[0] for r in merged.groupBy(key).count().where(F.col("count") > limit).select(key).collect()]
+    cold_rows = merged.where(~F.col(key).isin(hot)) if hot else merged
+    cold, name, path = bucketed_table(cold_rows.repartition(parts, key), key, parts, f"edges_by_{key}")
+    graph = PreparedGraph("local" if broadcast_labels else "split", parts, cold, tables=[(name, path)])
+    if hot:
+        graph.hot = checkpoint(merged.where(F.col(key).isin(hot)))
+        graph.hot_nodes = spark.createDataFrame([(h,) for h in hot], "hot string")
+    return graph
 
 
 def propagate_step(
@@ -170,19 +198,31 @@ def propagate_step(
     """One synchronous round: ``node, prev_label, label`` for every node of ``labels``.
 
     Each node's current label joins the vote stream as a row without a score,
-    so a single aggregation per node yields both the winning label and the
-    previous one; a node without votes keeps its label and no join is needed.
+    so one aggregation per node yields both the winning label and the previous
+    one; a node without votes keeps its label and no join with the old state
+    is needed.
     """
-    votes = graph.votes(labels).select("node", "label", "score")
-    own = labels.select("node", "label", F.lit(None).cast(votes.schema["score"].dataType).alias("score"))
-    pref = F.when(F.col("score").isNotNull(), _preference(tie_break, seed, round_no))
-    best = votes.unionByName(own).groupBy("node").agg(
-        F.min_by("label", pref).alias("new_label"),
-        F.max(F.when(F.col("score").isNull(), F.col("label"))).alias("prev_label"),
-    )
-    return best.select(
-        "node", "prev_label", F.coalesce("new_label", "prev_label").alias("label")
-    )
+    targets = labels.select(F.col("node").alias("dst"), "label")
+    own = _own_rows(labels)
+    if graph.mode == "local":
+        shared = F.broadcast(targets)
+        cold_votes = _summed_votes(graph.cold.join(shared, "dst"))
+        if graph.hot is None:
+            return _decide(cold_votes.unionByName(own), tie_break, seed, round_no)
+        hot_set = F.broadcast(graph.hot_nodes.select(F.col("hot").alias("node")))
+        cold_step = _decide(
+            cold_votes.unionByName(own.join(hot_set, "node", "left_anti")), tie_break, seed, round_no
+        )
+        hot_votes = _summed_votes(graph.hot.join(shared, "dst"))
+        hot_step = _decide(
+            hot_votes.unionByName(own.join(hot_set, "node", "left_semi")), tie_break, seed, round_no
+        ).repartition(graph.buckets, "node")
+        return cold_step.unionByName(hot_step)
+    joined = graph.cold.join(targets, "dst")
+    if graph.hot is not None:
+        hot_targets = F.broadcast(targets.join(F.broadcast(graph.hot_nodes.select(F.col("hot").alias("dst"))), "dst", "left_semi"))
+        joined = joined.unionByName(graph.hot.join(hot_targets, "dst"))
+    return _decide(_summed_votes(joined).unionByName(own), tie_break, seed, round_no)
 
 
 def _stats_row(round_no: int, n_nodes: int, n_changed: int, tol: float) -> Row:
@@ -205,17 +245,21 @@ def convergence_stats(step: DataFrame, round_no: int, tol: float = 0.025) -> Row
     return _stats_row(round_no, int(r["n_nodes"]), int(r["n_changed"]), tol)
 
 
-def checkpoint_step(step: DataFrame, round_no: int, tol: float) -> tuple[DataFrame, Row]:
-    """Write a round's labels to the checkpoint folder and count changes in the same job."""
+def save_step(step: DataFrame, round_no: int, tol: float, buckets: int) -> tuple[DataFrame, Row, tuple[str, str]]:
+    """Write a round's labels as a table bucketed by node, counting changes in the same job.
+
+    Returns the table (``node, prev_label, label``), the round statistics and
+    the table's ``(name, path)``.
+    """
     obs = Observation(f"round-{round_no}")
     observed = step.observe(
         obs,
         F.count(F.lit(1)).alias("n_nodes"),
         F.count_if(F.col("label") != F.col("prev_label")).alias("n_changed"),
     )
-    saved = checkpoint(observed)
+    table, name, path = bucketed_table(observed, "node", buckets, f"round_{round_no}")
     m = obs.get
-    return saved, _stats_row(round_no, int(m["n_nodes"]), int(m["n_changed"]), tol)
+    return table, _stats_row(round_no, int(m["n_nodes"]), int(m["n_changed"]), tol), (name, path)
 
 
 def stats_frame(spark: SparkSession, rows: list[Row]) -> DataFrame:
@@ -268,40 +312,47 @@ def propagate(
 
     ``labels`` defaults to :func:`initial_labels`; when given it must hold one
     row per node. At least one round runs unless there are no nodes. Each
-    round's labels are checkpointed before the next round starts, and the last
-    ``keep_states`` states (including the starting one, as round
-    ``start_round - 1``) are returned, newest first, so oscillation can be
-    inspected. ``on_round(round, step, stats)`` is called after each round,
-    e.g. to save the state as text.
+    round's labels are written (bucketed by node) before the next round starts;
+    the last ``keep_states`` states, including the starting one as round
+    ``start_round - 1``, are kept and returned newest first, and older ones are
+    deleted. ``on_round(round, step, stats)`` is called after each round, e.g.
+    to save the state as text.
     """
     spark = edges.sparkSession
     started = time.perf_counter()
+    parts = graph.buckets if graph is not None else int(spark.conf.get("spark.sql.shuffle.partitions"))
     if labels is None:
         labels = initial_labels(edges)
-    labels = checkpoint(labels.select("node", "label"))
-    small = row_count_at_most(labels, broadcast_max_rows)
-    n_nodes = labels.count()
-    states: list[DataFrame] = [labels]
+    obs = Observation("start")
+    counted = labels.select("node", "label").observe(obs, F.count(F.lit(1)).alias("n"))
+    current, name, path = bucketed_table(counted.repartition(parts, "node"), "node", parts, "round_start")
+    n_nodes = int(obs.get["n"])
+    kept: list[tuple[DataFrame, tuple[str, str]]] = [(current, (name, path))]
     if n_nodes == 0:
-        return PropagationResult(labels, [], 0, True, time.perf_counter() - started, start_round - 1, states)
-    if graph is None:
-        graph = prepare_graph(edges, broadcast_labels=small)
+        return PropagationResult(current, [], 0, True, time.perf_counter() - started, start_round - 1, [current])
+    own_graph = graph is None
+    if own_graph:
+        graph = prepare_graph(edges, broadcast_labels=n_nodes <= broadcast_max_rows)
     history: list[Row] = []
     converged = False
-    current = labels
     round_no = start_round - 1
     for round_no in range(start_round, start_round + max_iter):
-        step, stats = checkpoint_step(
-            propagate_step(graph, current, tie_break, seed, round_no), round_no, tol
+        step, stats, table = save_step(
+            propagate_step(graph, current, tie_break, seed, round_no), round_no, tol, graph.buckets
         )
         history.append(stats)
         if on_round is not None:
             on_round(round_no, step, stats)
         current = step.select("node", "label")
-        states = ([current] + states)[:keep_states]
+        kept = [(current, table)] + kept
+        for _, (old_name, old_path) in kept[keep_states:]:
+            drop_bucketed_table(spark, old_name, old_path)
+        kept = kept[:keep_states]
         if stats.converged:
             converged = True
             break
+    if own_graph:
+        graph.release(spark)
     return PropagationResult(
         current,
         history,
@@ -309,5 +360,5 @@ def propagate(
         converged,
         time.perf_counter() - started,
         round_no,
-        states,
+        [df for df, _ in kept],
     )

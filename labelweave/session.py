@@ -92,6 +92,26 @@ class HadoopFiles:
         fs.delete(p, True)
 
 
+def bucketed_table(df: DataFrame, key: str, buckets: int, tag: str) -> tuple[DataFrame, str, str]:
+    """Write ``df`` under the checkpoint folder as a table bucketed by ``key``.
+
+    Reading it back gives a scan hash-partitioned by ``key`` into ``buckets``
+    parts, so joins and aggregations on ``key`` need no shuffle. This is the
+    lineage cut for iterative jobs. Returns ``(table, name, path)``.
+    """
+    spark = df.sparkSession
+    name = f"labelweave_{tag}_{uuid.uuid4().hex}"
+    path = os.path.join(checkpoint_root(spark), name)
+    df.write.bucketBy(buckets, key).mode("errorifexists").option("path", path).saveAsTable(name)
+    return spark.table(name), name, path
+
+
+def drop_bucketed_table(spark: SparkSession, name: str, path: str) -> None:
+    """Forget a table written by :func:`bucketed_table` in this run and delete its files."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    HadoopFiles(spark).delete(path)
+
+
 def local_session(app: str = "labelweave", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session configured the way the library expects (UTC, AQE, no UI)."""
     return (
