@@ -51,9 +51,12 @@ def dominant_source(counts: DataFrame) -> DataFrame:
 
 
 def members_by_source(members: DataFrame, attribution: DataFrame) -> DataFrame:
-    """``source, node, label``: each member under its community's source (NULL when none)."""
+    """``source, node, label``: each member under its community's source (NULL when none).
+
+    ``members`` holds one row per node, as :func:`parse_membership` returns it.
+    """
     attr = maybe_broadcast(attribution.select("label", "source"))
-    return members.select("label", "node").distinct().join(attr, "label", "left").select(
+    return members.select("label", "node").join(attr, "label", "left").select(
         "source", "node", "label"
     )
 

@@ -22,16 +22,20 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: zero-based row number in ascending ``order_by`` order.
 
-    Rows equal in every key get consecutive numbers in an unspecified order. The
-    range-partitioned rows are checkpointed because range boundaries are sampled,
-    so the numbering must be computed from one materialised copy.
+    Rows equal in every key get consecutive numbers in an unspecified order; a
+    row id is added as the last sort key so that a heavily repeated key is spread
+    over several range partitions instead of filling one. The range-partitioned
+    rows are checkpointed because range boundaries are sampled, so the numbering
+    must be computed from one materialised copy.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
+    keys = [*order_by, "_tie"]
     ranged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
