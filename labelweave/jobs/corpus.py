@@ -240,7 +240,7 @@ def corpus_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         mentions.drop("label").join(detected, "node")
     )
     attribution = mn.dominant_source(counts)
-    return run.labels.join(maybe_broadcast(attribution.select("label", "source")), "label", "left").select(
+    return run.labels.join(attribution.select("label", "source"), "label", "left").select(
         "node", "label", "source"
     )
 

@@ -8,7 +8,6 @@ DataFrame. Community jobs run the synchronous label propagation of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labelweave.operators import communities as comm
 from labelweave.operators import links as lk

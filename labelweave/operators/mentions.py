@@ -53,9 +53,12 @@ def dominant_source(counts: DataFrame) -> DataFrame:
 def members_by_source(members: DataFrame, attribution: DataFrame) -> DataFrame:
     """``source, node, label``: each member under its community's source (NULL when none).
 
-    ``members`` holds one row per node, as :func:`parse_membership` returns it.
+    ``members`` holds one row per node, as :func:`parse_membership` returns it. The
+    attribution has one row per label; it is derived from the whole mention count,
+    so its size is left to AQE's run-time broadcast decision rather than counted
+    up front, which would compute it twice.
     """
-    attr = maybe_broadcast(attribution.select("label", "source"))
+    attr = attribution.select("label", "source")
     return members.select("label", "node").join(attr, "label", "left").select(
         "source", "node", "label"
     )

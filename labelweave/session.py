@@ -55,7 +55,13 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to the planner."""
+    """Broadcast ``df`` only when a count proves it small; otherwise leave it to the planner.
+
+    The count runs ``df``'s plan, so use this for tables that are cheap to read
+    (parsed member lists, checkpointed labels). For tables derived from a large
+    aggregation, leave the choice to AQE, which broadcasts at run time from
+    measured sizes.
+    """
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
