@@ -14,15 +14,16 @@ Structured Streaming's per-batch one, so each micro-batch is applied with
   (``decisions/``) and recorded for the hourly windows (``accepted/``);
 * hourly windows whose end the watermark has passed are emitted (``emitted/``).
 
-Every table is written under the batch id, and a batch is committed by a marker
-written last. A batch re-run after a failure reads only committed batches and
-overwrites its own outputs, so restarting neither loses nor double-applies
-updates.
+Every table is written under the batch id in a fresh attempt folder, and a batch
+is committed by a marker, written last, that names its attempt. A batch re-run
+after a failure reads only committed batches and writes a new attempt, so
+restarting neither loses nor double-applies updates, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +43,25 @@ class LinkStateStream:
         self.state_dir = state_dir
         self.fs = HadoopFiles(spark)
 
-    def _path(self, table: str, batch_id: int) -> str:
-        return os.path.join(self.state_dir, table, f"batch={batch_id}")
+    def _path(self, table: str, batch_id: int, attempt: str) -> str:
+        return os.path.join(self.state_dir, table, f"batch={batch_id}", f"attempt={attempt}")
+
+    def _commits(self) -> dict[int, str]:
+        """Committed batch id -> the attempt it committed."""
+        out = {}
+        for name in self.fs.list_names(os.path.join(self.state_dir, "_commits")):
+            batch, _, attempt = name.partition("-")
+            if batch.isdigit() and attempt:
+                out[int(batch)] = attempt
+        return out
 
     def committed(self) -> list[int]:
         """Ids of committed batches, ascending."""
-        names = self.fs.list_names(os.path.join(self.state_dir, "_commits"))
-        return sorted(int(n) for n in names if n.isdigit())
+        return sorted(self._commits())
 
     def _read(self, table: str, batch_ids: list[int]) -> DataFrame | None:
-        paths = [self._path(table, b) for b in batch_ids]
+        commits = self._commits()
+        paths = [self._path(table, b, commits[b]) for b in batch_ids if b in commits]
         paths = [p for p in paths if self.fs.exists(os.path.join(p, "_SUCCESS"))]
         if not paths:
             return None
@@ -80,29 +90,30 @@ class LinkStateStream:
         known = [x for x in (prior, top) if x is not None]
         new_max = max(known) if known else None
 
-        marked.select("update_id").write.mode("overwrite").parquet(self._path("seen", batch_id))
-        accepted.write.mode("overwrite").parquet(self._path("accepted", batch_id))
-        decisions.write.mode("overwrite").parquet(self._path("decisions", batch_id))
-        self.spark.createDataFrame([(new_max,)], "max_event_us bigint").write.mode("overwrite").parquet(
-            self._path("meta", batch_id)
+        attempt = uuid.uuid4().hex
+        marked.select("update_id").write.mode("errorifexists").parquet(self._path("seen", batch_id, attempt))
+        accepted.write.mode("errorifexists").parquet(self._path("accepted", batch_id, attempt))
+        decisions.write.mode("errorifexists").parquet(self._path("decisions", batch_id, attempt))
+        self.spark.createDataFrame([(new_max,)], "max_event_us bigint").write.mode("errorifexists").parquet(
+            self._path("meta", batch_id, attempt)
         )
-        self._emit_closed_windows(done + [batch_id], batch_id, new_max)
-        self.fs.touch(os.path.join(self.state_dir, "_commits", str(batch_id)))
+        self._emit_closed_windows(done, batch_id, attempt, new_max)
+        self.fs.touch(os.path.join(self.state_dir, "_commits", f"{batch_id}-{attempt}"))
 
-    def _emit_closed_windows(self, batch_ids: list[int], batch_id: int, max_event_us: int | None) -> None:
+    def _emit_closed_windows(self, done: list[int], batch_id: int, attempt: str, max_event_us: int | None) -> None:
         if max_event_us is None:
             return
-        accepted = self._read("accepted", batch_ids)
-        if accepted is None:
-            return
+        previous = self._read("accepted", done)
+        current = self.spark.read.parquet(self._path("accepted", batch_id, attempt))
+        accepted = current if previous is None else previous.unionByName(current)
         watermark_us = max_event_us - cl.HOUR_US
-        emitted = self._read("emitted", [b for b in batch_ids if b < batch_id])
+        emitted = self._read("emitted", done)
         windows = cl.hourly_activity(accepted).where(
             F.unix_micros("window_start") + F.lit(cl.HOUR_US) <= F.lit(watermark_us)
         )
         if emitted is not None:
             windows = windows.join(emitted.select("window_start"), "window_start", "left_anti")
-        windows.write.mode("overwrite").parquet(self._path("emitted", batch_id))
+        windows.write.mode("errorifexists").parquet(self._path("emitted", batch_id, attempt))
 
     def current_links(self) -> DataFrame:
         """Links whose deciding update is an upsert, after the last committed batch."""

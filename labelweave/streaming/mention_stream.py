@@ -5,12 +5,15 @@ Streaming's own state (kept in the checkpoint, so a repeat is dropped even after
 a restart), tokenised, joined to the static member table and counted per
 ``(label, source)``. After each micro-batch the complete counts and the current
 dominant source per label are written as a new version; a version is visible
-once its commit marker exists. Nothing is dropped for arriving late.
+once its commit marker, which names the attempt that wrote it, exists; a re-run
+batch writes a new attempt, so nothing is deleted. Nothing is dropped for
+arriving late.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +32,34 @@ class VersionedTables:
         self.out_dir = out_dir
         self.fs = HadoopFiles(spark)
 
-    def _path(self, table: str, batch_id: int) -> str:
-        return os.path.join(self.out_dir, table, f"v={batch_id}")
+    def _path(self, table: str, batch_id: int, attempt: str) -> str:
+        return os.path.join(self.out_dir, table, f"v={batch_id}", f"attempt={attempt}")
+
+    def _commits(self) -> dict[int, str]:
+        out = {}
+        for name in self.fs.list_names(os.path.join(self.out_dir, "_commits")):
+            batch, _, attempt = name.partition("-")
+            if batch.isdigit() and attempt:
+                out[int(batch)] = attempt
+        return out
 
     def committed(self) -> list[int]:
-        names = self.fs.list_names(os.path.join(self.out_dir, "_commits"))
-        return sorted(int(n) for n in names if n.isdigit())
+        return sorted(self._commits())
 
     def write(self, counts: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` callback: ``counts`` is the complete count table."""
-        counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
-        saved = self.spark.read.parquet(self._path("counts", batch_id))
-        mn.dominant_source(saved).write.mode("overwrite").parquet(self._path("attribution", batch_id))
-        self.fs.touch(os.path.join(self.out_dir, "_commits", str(batch_id)))
+        attempt = uuid.uuid4().hex
+        counts.write.mode("errorifexists").parquet(self._path("counts", batch_id, attempt))
+        saved = self.spark.read.parquet(self._path("counts", batch_id, attempt))
+        mn.dominant_source(saved).write.mode("errorifexists").parquet(self._path("attribution", batch_id, attempt))
+        self.fs.touch(os.path.join(self.out_dir, "_commits", f"{batch_id}-{attempt}"))
 
     def latest(self, table: str) -> DataFrame | None:
-        done = self.committed()
-        if not done:
+        commits = self._commits()
+        if not commits:
             return None
-        return self.spark.read.parquet(self._path(table, done[-1]))
+        last = max(commits)
+        return self.spark.read.parquet(self._path(table, last, commits[last]))
 
 
 def streaming_mention_counts(lines: DataFrame, members: DataFrame) -> DataFrame:

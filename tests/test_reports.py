@@ -211,7 +211,8 @@ def test_resume_continues_from_the_newest_complete_state(spark, sf001, scratch_d
     lines = read_table(spark, sf001, "label_state_lines")
     stopped = sr.resume(spark, lines, 6, scratch_dir, max_iter=1)
     assert stopped.last_round == 7
-    os.remove(os.path.join(scratch_dir, "_finished", "_SUCCESS"))
+    # Simulate a run that stopped after round 7 without finishing.
+    os.remove(os.path.join(scratch_dir, "_finished_7", "_SUCCESS"))
     flat = jc.parse_label_state(spark, sf001).collect()
     labels = {r["node"]: r["label"] for r in flat}
     edges = [(r["src"], r["node"], r["weight"]) for r in flat if r["src"] is not None and r["src"] in labels]
