@@ -220,3 +220,64 @@ def test_resume_continues_from_the_newest_complete_state(spark, sf001, scratch_d
     run = sr.resume(spark, lines, 6, scratch_dir)
     assert {r["node"]: r["label"] for r in run.labels.collect()} == want
     assert run.last_round == history[-1][0] and run.history[0].round == 8
+
+
+def _ari(a: dict, b: dict) -> float:
+    nodes = [n for n in a if n in b]
+    cells = Counter((a[n], b[n]) for n in nodes)
+    rows = Counter(a[n] for n in nodes)
+    cols = Counter(b[n] for n in nodes)
+
+    def c2(x):
+        return x * (x - 1) / 2
+
+    s, sa, sb, total = sum(map(c2, cells.values())), sum(map(c2, rows.values())), sum(map(c2, cols.values())), c2(len(nodes))
+    expected = sa * sb / total
+    return (s - expected) / ((sa + sb) / 2 - expected)
+
+
+def test_seed_stability_matches_the_model(spark, sf001):
+    edges = model.load_edges(sf001)
+    base, _, _ = model.propagate(edges)
+    rows = {r["seed"]: r for r in jg.community_stability_seeds(spark, sf001).collect()}
+    assert sorted(rows) == [0, 1, 2, 3]
+    for seed, r in rows.items():
+        labels, history, _ = model.propagate(edges, tie_break="seeded", seed=seed)
+        assert (r["rounds"], r["communities"]) == (len(history), len(set(labels.values())))
+        assert r["ari_vs_min"] == pytest.approx(_ari(base, labels))
+
+
+def test_link_prediction_ranks_held_out_links_first(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from labelweave.operators import learning as ml
+    from labelweave.operators.corpus_reports import cooccurrence_links
+    from labelweave.operators.links import clean_links
+
+    edges = clean_links(read_table(spark, sf01, "name_links"))
+    held = F.abs(F.xxhash64("src", "dst")) % 10 == 0
+    train = edges.where(~held)
+    hidden = {(r["src"], r["dst"]) for r in edges.where(held).select("src", "dst").collect()}
+    hidden -= {(r["src"], r["dst"]) for r in train.select("src", "dst").collect()}
+    cooc = cooccurrence_links(jc._mentions(spark, sf01))
+    scored = ml.link_prediction(train, cooc, ml.node_embeddings(train)).collect()
+    pos = [r["score"] for r in scored if (r["src"], r["dst"]) in hidden]
+    neg = [r["score"] for r in scored if (r["src"], r["dst"]) not in hidden]
+    assert pos and neg
+    neg_sorted = sorted(neg)
+    import bisect
+
+    auc = sum(bisect.bisect_left(neg_sorted, p) for p in pos) / (len(pos) * len(neg))
+    assert auc > 0.6
+
+
+def test_reports_keep_each_key_in_one_sorted_file(spark, sf001, scratch_dir):
+    import glob
+
+    js.list_members_by_label(spark, sf001, scratch_dir)
+    seen: dict[str, str] = {}
+    for part in glob.glob(os.path.join(scratch_dir, "sortByLabel", "part-*")):
+        keys = [(int(line.split(" ", 1)[0]), line.split(" ", 1)[1].rstrip("\n").encode()) for line in open(part, encoding="utf-8")]
+        assert keys == sorted(keys)
+        for label, _ in keys:
+            assert seen.setdefault(label, part) == part
