@@ -236,6 +236,16 @@ def _stats_row(round_no: int, n_nodes: int, n_changed: int, tol: float) -> Row:
     )
 
 
+def convergence_stats(step: DataFrame, round_no: int, tol: float = 0.025) -> Row:
+    """Node count, changed count, their ratio and the stop decision of one round's
+    ``node, prev_label, label`` table (runs one aggregation)."""
+    r = step.agg(
+        F.count(F.lit(1)).alias("n_nodes"),
+        F.count_if(F.col("label") != F.col("prev_label")).alias("n_changed"),
+    ).first()
+    return _stats_row(round_no, int(r["n_nodes"]), int(r["n_changed"]), tol)
+
+
 def save_step(step: DataFrame, round_no: int, tol: float, buckets: int) -> tuple[DataFrame, Row, tuple[str, str]]:
     """Write a round's labels as a table bucketed by node, counting changes in the same job.
 

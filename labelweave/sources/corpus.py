@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelweave.functions import source_name, split_tokens
+from labelweave.sources.tables import read_text_lines
 
 
 def with_source(lines: DataFrame) -> DataFrame:
@@ -71,3 +72,9 @@ def tokenize_corpus(lines: DataFrame) -> DataFrame:
     return token_occurrences(load_corpus(lines).drop("file_modified")).select(
         "source", "file_name", "line_no", "pos", "token"
     )
+
+
+def read_corpus(spark, path: str) -> DataFrame:
+    """Read the corpus text files under ``path``: ``source, file_name, line_no, text``."""
+    lines = read_text_lines(spark, path).withColumnRenamed("line", "text")
+    return with_source(lines).select("source", "file_name", "line_no", "text")

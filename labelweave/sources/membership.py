@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelweave.functions import is_blank
+from labelweave.sources.tables import read_text_lines
 
 _HEAD = r"^([^ \t\n\x0B\f\r]*)[ \t\n\x0B\f\r]([\s\S]*)$"
 
@@ -53,3 +54,14 @@ def parse_membership(lines: DataFrame) -> Membership:
         F.max_by("label", F.struct("file_name", "line_no")).alias("label")
     ).select("label", "node")
     return Membership(members, valid, errors)
+
+
+def read_label_pairs(spark, paths: str | list[str], value_col: str = "node") -> DataFrame:
+    """Read the part files of a ``label value`` report (members by label, label to source)
+    as one table ``label, <value_col>``; every valid line is kept."""
+    folders = [paths] if isinstance(paths, str) else list(paths)
+    lines = read_text_lines(spark, folders[0])
+    for extra in folders[1:]:
+        lines = lines.unionByName(read_text_lines(spark, extra))
+    valid = parse_membership(lines).valid
+    return valid.select("label", F.col("node").alias(value_col))

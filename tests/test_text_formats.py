@@ -168,3 +168,47 @@ def test_text_lines_are_numbered_across_splits(spark, scratch_dir):
     for r in rows:
         assert r["line"] == f"line {r['line_no']} of {r['file_name']}"
     assert len(rows) == 3000 + 3001 + 3002
+
+
+def test_file_readers_round_trip(spark, sf001, scratch_dir):
+    import pytest
+
+    from labelweave.plans.state_runs import write_labelled_graph
+    from labelweave.sinks.text_reports import write_pairs
+    from labelweave.sources.adjacency import MalformedLines, read_adjacency
+    from labelweave.sources.corpus import read_corpus
+    from labelweave.sources.label_state import read_labelled_graph
+    from labelweave.sources.membership import read_label_pairs
+
+    written = js.links_to_adjacency(spark, sf001, scratch_dir)
+    edges = read_adjacency(spark, os.path.join(scratch_dir, "lines")).rows
+    want = clean_links(read_table(spark, sf001, "name_links")).join(written.select("src"), "src", "left_semi")
+    assert sorted(tuple(r) for r in edges.collect()) == sorted(tuple(r) for r in want.collect())
+
+    labels = prop.initial_labels(edges)
+    write_labelled_graph(edges, labels, os.path.join(scratch_dir, "state"))
+    state = read_labelled_graph(spark, os.path.join(scratch_dir, "state"))
+    assert {(r["node"], r["label"]) for r in state.records.collect()} == {tuple(r) for r in labels.collect()}
+    assert sorted(tuple(r) for r in state_edges(state.records).collect()) == sorted(tuple(r) for r in edges.collect())
+
+    write_pairs(labels.select("label", "node"), "label", "node", os.path.join(scratch_dir, "members"))
+    pairs = read_label_pairs(spark, os.path.join(scratch_dir, "members"))
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted((r["label"], r["node"]) for r in labels.collect())
+
+    bad = os.path.join(scratch_dir, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-0"), "w", encoding="utf-8") as fh:
+        fh.write("a [b,1]\nc [d]\n")
+    with pytest.raises(MalformedLines):
+        read_adjacency(spark, bad)
+    assert read_adjacency(spark, bad, on_error="drop").rows.count() == 1
+
+    corpus_dir = os.path.join(scratch_dir, "corpus")
+    os.makedirs(corpus_dir)
+    with open(os.path.join(corpus_dir, "Lanmo01 Tales.TXT.seg"), "w", encoding="utf-8") as fh:
+        fh.write("first line\nsecond line\n")
+    rows = read_corpus(spark, corpus_dir).orderBy("line_no").collect()
+    assert [(r["source"], r["line_no"], r["text"]) for r in rows] == [
+        ("Lanmo01 Tales", 1, "first line"),
+        ("Lanmo01 Tales", 2, "second line"),
+    ]
