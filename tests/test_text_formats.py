@@ -29,16 +29,17 @@ def lines_of(spark, texts):
     return spark.createDataFrame([("part-0", i + 1, t) for i, t in enumerate(texts)], LINES)
 
 
-def test_documented_example(spark):
-    lines = lines_of(spark, ["狄云 [戚芳,0.333333|戚长发,0.333333|卜垣,0.333333]"])
+def test_one_line_with_three_equal_targets(spark):
+    # Invented names; in UTF-8 byte order they rank 汀雪 < 泊雁 < 湖岚 < 湖岚舟.
+    lines = lines_of(spark, ["湖岚舟 [湖岚,0.333333|泊雁,0.333333|汀雪,0.333333]"])
     edges = parse_adjacency(lines).rows
     assert sorted(tuple(r) for r in edges.collect()) == [
-        ("狄云", n, Decimal("0.333333")) for n in sorted(["戚芳", "戚长发", "卜垣"])
+        ("湖岚舟", n, Decimal("0.333333")) for n in sorted(["湖岚", "泊雁", "汀雪"])
     ]
     labels = {r["node"]: r["label"] for r in prop.initial_labels(edges).collect()}
-    assert labels == {"卜垣": 0, "戚芳": 1, "戚长发": 2, "狄云": 3}
+    assert labels == {"汀雪": 0, "泊雁": 1, "湖岚": 2, "湖岚舟": 3}
     after = {r["node"]: r["label"] for r in prop.propagate(edges, max_iter=1).labels.collect()}
-    assert after == {"卜垣": 0, "戚芳": 1, "戚长发": 2, "狄云": 0}
+    assert after == {"汀雪": 0, "泊雁": 1, "湖岚": 2, "湖岚舟": 0}
 
 
 def test_blank_and_empty_lists_are_valid(spark):
@@ -51,6 +52,7 @@ def test_blank_and_empty_lists_are_valid(spark):
 
 
 def test_malformed_lines_yield_nothing(spark):
+    # Deliberately malformed lines, made up for the test.
     bad = ["a [b]", "a [b,x]", "a [b,NaN]", "a\t[b,1]", "a b,1", " a [b,1]", "a [b,1|,2]", "a [b,0.5|c]"]
     parsed = parse_adjacency(lines_of(spark, bad + ["ok [z,0.5]"]))
     assert [tuple(r) for r in parsed.rows.collect()] == [("ok", "z", Decimal("0.5"))]
@@ -58,6 +60,7 @@ def test_malformed_lines_yield_nothing(spark):
 
 
 def test_label_state_records(spark):
+    # Made-up state lines, one with a non-integer label and one node written twice.
     lines = lines_of(spark, ["a 3,[]", "b x1,[a,1]", "c 2,[a,0.5|q,0.25]", "", "c 5,[a,1]"])
     state = parse_label_state(lines)
     rows = sorted(tuple(r) for r in state_rows(state.records).collect())
@@ -67,6 +70,7 @@ def test_label_state_records(spark):
 
 
 def test_membership_lines(spark):
+    # Made-up report lines with a carriage return, a letter prefix, a tab and a blank name.
     lines = lines_of(spark, ["5 name\r", "L12 x", "7\tname2", "", "3 name", "9 ", "8 two words"])
     m = parse_membership(lines)
     assert sorted(tuple(r) for r in m.members.collect()) == [(3, "name"), (7, "name2"), (8, "two words")]
@@ -74,9 +78,9 @@ def test_membership_lines(spark):
 
 
 def test_source_names_and_tokens(spark):
-    files = ["金庸01 a+b.txt", "50%.txt", "x.Txt", "p,q.txt", "Lanmo1 v.TXT.seg"]
+    files = ["岚舟01 a+b.txt", "50%.txt", "x.Txt", "p,q.txt", "Lanmo1 v.TXT.seg"]
     df = spark.createDataFrame([(f, 1, "t") for f in files], "file_name string, line_no bigint, text string")
-    assert [r["source"] for r in with_source(df).collect()] == ["金庸01 a+b", "50%", "x.Txt", "p,q", "Lanmo1 v"]
+    assert [r["source"] for r in with_source(df).collect()] == ["岚舟01 a+b", "50%", "x.Txt", "p,q", "Lanmo1 v"]
     text = spark.createDataFrame([("f.txt", 1, "a\x0bb　c  d\r")], "file_name string, line_no bigint, text string")
     assert [(r["pos"], r["token"]) for r in token_occurrences(text).collect()] == [(1, "a"), (2, "b　c"), (3, "d")]
 
@@ -153,7 +157,7 @@ def test_export_gexf_job_parses(spark, sf001, scratch_dir):
 def test_text_lines_are_numbered_across_splits(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "in")
     os.makedirs(folder)
-    names = ["Lanmo0 a b.txt", "50%+x.txt", "金庸01.txt"]
+    names = ["Lanmo0 a b.txt", "50%+x.txt", "岚舟01.txt"]
     for i, name in enumerate(names):
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             for j in range(3000 + i):
