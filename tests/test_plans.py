@@ -54,3 +54,25 @@ def test_scan_reads_only_needed_columns_and_pushes_prefix(spark, sf001):
     scan = next(line for line in text.split("\n") if "FileScan" in line and "novel_lines" in line)
     assert "StringStartsWith(file_name,Lanmo)" in scan
     assert "file_modified" not in scan.split("]")[0]
+
+
+def test_round_over_bucketed_tables_has_no_exchange(spark, sf001):
+    from labelweave.session import bucketed_table, drop_bucketed_table
+
+    edges = clean_links(read_table(spark, sf001, "name_links"))
+    graph_ = prop.prepare_graph(edges, broadcast_labels=True)
+    parts = graph_.buckets
+    labels, name, path = bucketed_table(
+        prop.initial_labels(edges).repartition(parts, "node"), "node", parts, "plan_check"
+    )
+    try:
+        text = plan_text(prop.propagate_step(graph_, labels))
+        assert "Bucketed: true" in text
+        if graph_.hot is None:
+            assert "Exchange hashpartitioning" not in text
+        else:
+            cold_side = text.split("Union")[1]
+            assert "Bucketed: true" in cold_side
+    finally:
+        drop_bucketed_table(spark, name, path)
+        graph_.release(spark)

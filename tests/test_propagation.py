@@ -182,3 +182,19 @@ def test_oscillating_nodes_match_the_model(spark, sf01):
     want = {(n, now[n], prev[n]) for n in now if now[n] != prev[n] and now[n] == prev2[n]}
     got = {tuple(r) for r in jg.oscillating_nodes(spark, sf01).collect()}
     assert got == want
+
+
+def test_hot_source_side_path_gives_the_same_labels(spark, sf001):
+    edges = clean_links(read_table(spark, sf001, "name_links"))
+    want, history, _ = model.propagate(model.load_edges(sf001))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        graph = prop.prepare_graph(edges, broadcast_labels=True)
+        assert graph.hot is not None
+        run = prop.propagate(edges, graph=graph)
+        graph.release(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert labels_of(run) == want
+    assert [h.n_changed for h in run.history] == [h[2] for h in history]
