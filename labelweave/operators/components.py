@@ -1,10 +1,11 @@
-"""Weakly connected components by iterated minimum-label exchange.
+"""Weakly connected components by contracting every component to a star.
 
-Each node starts as its own component name. A round gives every node the
-smallest name among itself and its neighbours (direction ignored), then jumps
-each node to its component's own component (pointer jumping), which shortens
-long paths quickly. Rounds stop when no node changes; each round's table is
-checkpointed so the plan does not grow.
+Two steps alternate over the edge set. The first links each node's larger
+neighbours to its smallest neighbour, the second links its smaller neighbours
+there. Neither adds edges nor joins two components, and together they shorten
+paths geometrically, so a chain of a thousand nodes takes about ten rounds. The
+loop ends when the edges no longer change: each component is then a star around
+its smallest node.
 """
 
 from __future__ import annotations
@@ -13,35 +14,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelweave.operators.links import graph_nodes
-from labelweave.session import checkpoint, maybe_broadcast
+from labelweave.session import checkpoint
 
 
-def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
-    """``node, component, size``: component = smallest node name in the component."""
-    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = checkpoint(
-        pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(pairs.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+def _smallest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a").agg(F.min("b").alias("low"))
+
+
+def _towards_smallest(edges: DataFrame) -> DataFrame:
+    """One round over edges ``(a, b)`` with ``a > b``; returns edges of the same form."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = _smallest(both).select("a", F.least("a", "low").alias("low"))
+    larger = (
+        both.join(low, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    ).distinct()
+    low = _smallest(larger)
+    smaller = larger.join(low, "a").where(F.col("b") != F.col("low"))
+    return (
+        smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        .unionByName(low.select("a", F.col("low").alias("b")))
         .distinct()
     )
-    comp = checkpoint(graph_nodes(edges).select("node", F.col("node").alias("comp")))
-    for _ in range(max_iter):
-        lab = maybe_broadcast(comp)
-        seen = undirected.join(
-            lab.select(F.col("node").alias("b"), F.col("comp").alias("c")), "b"
-        ).groupBy(F.col("a").alias("node")).agg(F.min("c").alias("c"))
-        stepped = comp.join(seen, "node", "left").select(
-            "node", F.least("comp", F.coalesce("c", "comp")).alias("comp"), F.col("comp").alias("old")
-        )
-        jumped = stepped.join(
-            maybe_broadcast(stepped.select(F.col("node").alias("comp"), F.col("comp").alias("jump"))),
-            "comp",
-            "left",
-        ).select("node", F.least("comp", F.coalesce("jump", "comp")).alias("comp"), "old")
-        nxt = checkpoint(jumped)
-        changed = nxt.where(F.col("comp") != F.col("old")).limit(1).count()
-        comp = nxt.select("node", "comp")
-        if changed == 0:
+
+
+def _state(edges: DataFrame) -> tuple:
+    digest = F.xxhash64("a", "b").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
+def component_roots(pairs: DataFrame) -> DataFrame:
+    """``node, component`` for every node that an undirected edge links to another node.
+
+    ``pairs`` has two columns of one orderable type. ``component`` is the smallest
+    node of the component, which gets a row too. Nulls and self-loops link nothing.
+    """
+    a, b = (F.col(c) for c in pairs.columns)
+    edges = checkpoint(
+        pairs.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    )
+    state = _state(edges)
+    while state[0]:
+        edges = checkpoint(_towards_smallest(edges))
+        before, state = state, _state(edges)
+        if state == before:
             break
-    sizes = comp.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "comp").select("node", F.col("comp").alias("component"), "size")
+    members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return members.unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component, size``: component = smallest node name in the component."""
+    comp = graph_nodes(edges).join(component_roots(edges.select("src", "dst")), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select("node", "component", "size")
