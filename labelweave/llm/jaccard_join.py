@@ -226,4 +226,6 @@ def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     groups = similar_documents(docs, n, percent)
     extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(maybe_broadcast(written(extra, "near-copies")), F.col("doc_id") == F.col("extra_id"), "left_anti")
+    extra = maybe_broadcast(written(extra, "near-copies"))
+    whole = docs.select(F.struct("*").alias("doc"))
+    return whole.join(extra, F.col("doc.doc_id") == F.col("extra_id"), "left_anti").select("doc.*")
