@@ -1,7 +1,8 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-The join is exact. Shingles get one global order, rare ones first, from a count
-over all documents. Two sets that are similar enough must share a shingle among
+The join is exact. Shingles get one global order, rare ones first. A shingle is at most as
+frequent as its rarest word, so the order follows from word counts over all documents, which
+take far less room than shingle counts. Two sets that are similar enough must share a shingle among
 the first few of that order (the prefix), so only prefixes are joined. Length,
 position and suffix filters then discard pairs whose overlap cannot suffice, and
 each remaining pair is verified once against the full sets.
@@ -23,54 +24,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from labelweave.llm.shingles import shingle_sets
+from labelweave.llm.batches import sliced
+from labelweave.llm.shingles import shingles, word_hashes
 from labelweave.llm.storage import written
 from labelweave.operators.components import component_roots
 from labelweave.session import maybe_broadcast
 
-# Cells of the frequency table that orders the shingles.
-FREQUENCY_CELLS = 1 << 18
+# Cells of the word-frequency table that orders the shingles.
+FREQUENCY_CELLS = 1 << 20
 # Pivots per shared shingle in the rounds before the one that forms all open pairs.
 PIVOT_ROUNDS = (1, 8)
 # Bits of the parity signature behind the suffix filter.
 PARITY_BITS = 256
 
 
-def _cells(grams: np.ndarray) -> np.ndarray:
-    return (grams & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64)
+def _cells(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64)
 
 
-def shingle_frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """How many document shingles of all ``texts`` fall into each of a fixed number of cells."""
+def word_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many words of all ``texts`` fall into each of a fixed number of cells."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(FREQUENCY_CELLS, np.int64)
-        for batch in batches:
-            for grams in shingle_sets(batch["text"].tolist(), n):
-                total += np.bincount(_cells(grams), minlength=FREQUENCY_CELLS) if len(grams) > 20_000 else 0
-                if len(grams) <= 20_000:
-                    np.add.at(total, _cells(grams), 1)
+        for batch in sliced(batches):
+            words = np.concatenate(word_hashes(batch["text"].tolist()))
+            total += np.bincount(_cells(words), minlength=FREQUENCY_CELLS)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"cell": used, "n": total[used]})
 
-    cells = texts.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = texts.mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
-    frequencies[cells["cell"]] = cells["n"]
+    frequencies[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return frequencies
 
 
+def _rare_first(words: np.ndarray, n: int, frequencies: np.ndarray) -> np.ndarray:
+    """A text's distinct shingles by the count of their rarest word, then by hash."""
+    grams = shingles(words, n)
+    counts = frequencies[_cells(words)]
+    rarest = counts[: len(grams)]
+    for i in range(1, min(n, len(words))):
+        rarest = np.minimum(rarest, counts[i : i + len(grams)])
+    grams, first = np.unique(grams, return_index=True)
+    return grams[np.argsort(rarest[first], kind="stable")]
+
+
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: set size, digest, rare-first prefix and parity bits of its shingle set."""
     texts = docs.select("doc_id", "text")
-    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(texts.select("text"), n))
+    frequencies = docs.sparkSession.sparkContext.broadcast(word_frequencies(texts.select("text")))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
-            for grams in shingle_sets(batch["text"].tolist(), n):
-                size = len(grams)
-                length = size - -(-percent * size // 100) + 1 if size else 0
-                first = grams[np.lexsort((grams, frequencies.value[_cells(grams)]))[:length]]
+            for words in word_hashes(batch["text"].tolist()):
+                ordered = _rare_first(words, n, frequencies.value)
+                grams, size = np.sort(ordered), len(ordered)
+                first = ordered[: size - -(-percent * size // 100) + 1 if size else 0]
                 parity = np.bincount((grams >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
                 rows.append(
                     (
@@ -107,7 +118,28 @@ def _may_be_similar(percent: int) -> Column:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """``set_id, grams`` of the wanted sets, computed again from the rows with one document's id.
+
+    A set comes more than once if its document does.
+    """
+
+    def rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in sliced(batches):
+            sets = [np.unique(shingles(words, n)).tobytes() for words in word_hashes(batch["text"].tolist())]
+            same = [
+                hashlib.blake2b(s, digest_size=16).digest() == d for s, d in zip(sets, batch["digest"])
+            ]
+            yield pd.DataFrame({"set_id": batch["set_id"], "grams": sets})[same]
+
+    texts = docs.select(F.col("doc_id").alias("of"), "text")
+    found = texts.join(maybe_broadcast(wanted), F.col("of").eqNullSafe(F.col("doc_id"))).select(
+        "set_id", "digest", "text"
+    )
+    return written(found.mapInPandas(rebuild, "set_id long, grams binary"), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(x, y)`` whose full sets reach the similarity."""
 
     @pandas_udf("boolean")
@@ -119,30 +151,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             hits.append(100 * both >= percent * (len(a) + len(b) - both))
         return pd.Series(hits, dtype=bool)
 
+    pairs = written(pairs, "similar-candidates")
+    ids = pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct()
+    sets = _full_sets(docs, classes.select("set_id", "doc_id", "digest").join(ids, "set_id"), n)
     x = sets.select(F.col("set_id").alias("x"), F.col("grams").alias("x_grams"))
     y = sets.select(F.col("set_id").alias("y"), F.col("grams").alias("y_grams"))
     return pairs.join(x, "x").join(y, "y").where(similar("x_grams", "y_grams")).select("x", "y")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``set_id, grams`` of the wanted sets, computed again from one document of each."""
-
-    def rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"].tolist(), n)]
-            same = [
-                hashlib.blake2b(s, digest_size=16).digest() == d for s, d in zip(sets, batch["digest"])
-            ]
-            yield pd.DataFrame({"set_id": batch["set_id"], "grams": sets})[same]
-
-    texts = docs.select(F.col("doc_id").alias("of"), "text")
-    found = texts.join(maybe_broadcast(wanted), F.col("of").eqNullSafe(F.col("doc_id"))).select(
-        "set_id", "digest", "text"
-    )
-    sets = found.mapInPandas(rebuild, "set_id long, grams binary")
-    return written(sets.dropDuplicates(["set_id"]), "shingle-sets")
-
-
 def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, component`` over the distinct sets that are similar to another one."""
     postings = classes.select("set_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "gram"))
@@ -150,9 +166,6 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
     live = written(
         postings.join(shared, "gram").join(classes.select("set_id", "parity"), "set_id"), "shared-shingles"
     )
-    holders = live.select("set_id").distinct()
-    sets = _full_sets(docs, classes.join(holders, "set_id").select("set_id", "doc_id", "digest"), n)
-
     links = docs.sparkSession.createDataFrame([], "x long, y long")
     merged = links.select(F.col("x").alias("node"), F.col("y").alias("component"))
     filters = _may_be_similar(percent)
@@ -176,7 +189,7 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
         pairs = pairs.select(
             F.least("a.set_id", "b.set_id").alias("x"), F.greatest("a.set_id", "b.set_id").alias("y")
         ).distinct()
-        links = written(links.unionByName(_verified(pairs, sets, percent)), "similar-sets")
+        links = written(links.unionByName(_verified(pairs, docs, classes, n, percent)), "similar-sets")
         merged = component_roots(links)
     return merged
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from labelweave.llm.batches import sliced
+
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -26,24 +28,35 @@ class WordEncoder:
     """Token ids of whole texts for tokenizers that drop white space.
 
     Such a tokenizer never joins characters across a space or newline, so a text's ids
-    are those of its words in order, and each distinct word is tokenised once while
-    ``remembered`` words fit in memory.
+    are those of its words in order. Each distinct word is normalised and split once, and each
+    distinct part of a word is tokenised once, while ``remembered`` of them fit in memory.
+    Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
         self._index: dict[str, int] = {}
+        self._parts: dict[str, list[int]] = {}
         self._ids, self._starts, self._counts = (np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64))
 
+    def _word(self, word: str) -> list[int]:
+        ids: list[int] = []
+        normal = self._tokenizer.normalizer.normalize_str(word)
+        for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+            known = self._parts.get(part)
+            if known is None:
+                known = self._parts[part] = [t.id for t in self._tokenizer.model.tokenize(part)]
+            ids += known
+        return ids
+
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = [self._word(w) for w in words]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         self._index.update(zip(words, range(len(self._index), len(self._index) + len(words))))
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(counts) - counts)
@@ -80,11 +93,9 @@ def tokenized(docs: DataFrame, definition: str, end_id: int = 1) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encoder(part["text"].tolist())]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids})
+        for batch in sliced(batches):
+            ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encoder(batch["text"].tolist())]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "ids": ids})
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
 
@@ -158,12 +169,10 @@ def pack(tokens: DataFrame, size: int = 2048) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = _Packer(size, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                for doc, ids in zip(part["doc_id"].astype("Int64"), part["ids"]):
-                    packer.add(None if doc is pd.NA else int(doc), np.frombuffer(ids or b"", "<u4"))
-                yield packer.taken()
+        for batch in sliced(batches):
+            for doc, ids in zip(batch["doc_id"].astype("Int64"), batch["ids"]):
+                packer.add(None if doc is pd.NA else int(doc), np.frombuffer(ids or b"", "<u4"))
+            yield packer.taken()
         packer.finish()
         yield packer.taken()
 

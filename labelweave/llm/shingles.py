@@ -19,24 +19,23 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_sets(texts: Sequence[str | None], n: int) -> list[np.ndarray]:
-    """For each text the sorted distinct hashes of its ``n``-word shingles.
-
-    A text with fewer words counts as one shingle; a text without words, or a
-    null, has none.
-    """
+def word_hashes(texts: Sequence[str | None]) -> list[np.ndarray]:
+    """For each text the hashes of its words in order; a null text has none."""
     words = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
     flat = [w for ws in words for w in ws]
     hashes = pd.util.hash_array(np.array(flat, dtype=object), categorize=False) if flat else np.empty(0, np.uint64)
-    sets, at = [], 0
-    for ws in words:
-        h, at = hashes[at : at + len(ws)], at + len(ws)
-        k = min(n, len(h))
-        if k == 0:
-            sets.append(np.empty(0, np.uint64))
-            continue
-        total = np.full(len(h) - k + 1, k, np.uint64)
-        for i in range(k):
-            total += _mix(h[i : len(h) - k + 1 + i]) * _MULTIPLIERS[i]
-        sets.append(np.unique(_mix(total)))
-    return sets
+    return np.split(hashes, np.cumsum([len(ws) for ws in words]))[: len(words)]
+
+
+def shingles(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the ``n``-word shingles of a text in order, repeats included.
+
+    A text with fewer words counts as one shingle, one without words has none.
+    """
+    k = min(n, len(words))
+    if k == 0:
+        return words
+    total = np.full(len(words) - k + 1, k, np.uint64)
+    for i in range(k):
+        total += _mix(words[i : len(words) - k + 1 + i]) * _MULTIPLIERS[i]
+    return _mix(total)
