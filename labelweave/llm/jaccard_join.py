@@ -170,13 +170,14 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
     merged = links.select(F.col("x").alias("node"), F.col("y").alias("component"))
     filters = _may_be_similar(percent)
     for pivots in (*PIVOT_ROUNDS, None):
-        placed = live.join(merged.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        # The first round compares both holders of a shingle that only two sets have.
+        open_grams = live if pivots == PIVOT_ROUNDS[0] else live.where("holders > 2")
+        placed = open_grams.join(merged.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id")
         )
         apart = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & filters
         if pivots is None:
-            tried = placed.where(F.col("holders") > 2)
-            pairs = tried.alias("a").join(tried.alias("b"), apart & (F.col("a.set_id") < F.col("b.set_id")))
+            pairs = placed.alias("a").join(placed.alias("b"), apart & (F.col("a.set_id") < F.col("b.set_id")))
         else:
             whole = F.struct(*placed.columns)
             picks = [

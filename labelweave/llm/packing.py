@@ -25,7 +25,7 @@ PIECES = (
 
 
 class WordEncoder:
-    """Token ids of whole texts for tokenizers that drop white space.
+    """Token ids of whole texts for lower-case byte-level tokenizers that drop white space.
 
     Such a tokenizer never joins characters across a space or newline, so a text's ids
     are those of its words in order. Each distinct word is normalised and split once, and each
@@ -47,8 +47,13 @@ class WordEncoder:
 
     def _word(self, word: str) -> list[int]:
         ids: list[int] = []
-        normal = self._tokenizer.normalizer.normalize_str(word)
-        for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in {".", ","} else (word, "")
+        if stem.isascii() and stem.isalpha():
+            parts = [stem.lower(), mark] if mark else [stem.lower()]
+        else:
+            normal = self._tokenizer.normalizer.normalize_str(word)
+            parts = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        for part in parts:
             known = self._parts.get(part)
             if known is None:
                 known = self._parts[part] = [t.id for t in self._tokenizer.model.tokenize(part)]
