@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from labelweave.sources.adjacency import parse_adjacency as _parse_adjacency
 from labelweave.sources.label_state import parse_label_state as _parse_label_state
 from labelweave.sources.label_state import state_rows
 from labelweave.sources.membership import parse_membership as _parse_membership
+from labelweave.session import checkpoint, output_root, write_quarantine
+from labelweave.sinks.text_reports import write_pairs
 from labelweave.sources.tables import read_table
 from labelweave.session import maybe_broadcast
 
@@ -35,9 +39,11 @@ def _mentions(spark: SparkSession, data_dir: str, prefix: str | None = None) ->
     return mn.match_mentions(_lines(spark, data_dir), _members(spark, data_dir), prefix)
 
 
-def parse_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted directed edges of the adjacency text lines; malformed lines dropped."""
-    return _parse_adjacency(read_table(spark, data_dir, "adjacency_lines")).rows
+def parse_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weighted directed edges of the adjacency text lines; malformed lines are quarantined."""
+    parsed = _parse_adjacency(read_table(spark, data_dir, "adjacency_lines"))
+    write_quarantine(parsed.errors, out_dir)
+    return parsed.rows
 
 
 def adjacency_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +51,10 @@ def adjacency_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_adjacency(read_table(spark, data_dir, "adjacency_lines")).errors
 
 
-def parse_label_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counted records of a saved state as ``node, label, src, weight`` rows."""
+def parse_label_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counted records of a saved state as ``node, label, src, weight`` rows; malformed lines are quarantined."""
     state = _parse_label_state(read_table(spark, data_dir, "label_state_lines"))
+    write_quarantine(state.errors, out_dir)
     return state_rows(state.records)
 
 
@@ -81,8 +88,9 @@ def label_state_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return malformed.unionByName(duplicate).unionByName(no_record)
 
 
-def parse_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One label per node from the membership report (last valid line wins)."""
+def parse_membership(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One label per node from the membership report (last valid line wins); malformed lines are quarantined."""
+    write_quarantine(_parse_membership(read_table(spark, data_dir, "membership_lines")).errors, out_dir)
     return _members(spark, data_dir)
 
 
@@ -211,18 +219,22 @@ def daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.daily_mentions(_mentions(spark, data_dir))
 
 
-def attribute_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each community's most-mentioning novel of the main author."""
-    return mn.dominant_source(mn.mention_counts(_mentions(spark, data_dir, AUTHOR_PREFIX)))
+def attribute_communities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each community's most-mentioning novel of the main author, also written as ``label source`` lines."""
+    attribution = checkpoint(mn.dominant_source(mn.mention_counts(_mentions(spark, data_dir, AUTHOR_PREFIX))))
+    write_pairs(attribution, "label", "source", os.path.join(output_root(spark, out_dir, "attribution"), "labelToNovel"))
+    return attribution
 
 
-def members_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member under the novel its community was attributed to."""
+def members_by_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every member under the novel its community was attributed to, also written as ``source node`` lines."""
     members = _members(spark, data_dir)
     attribution = mn.dominant_source(
         mn.mention_counts(mn.match_mentions(_lines(spark, data_dir), members, AUTHOR_PREFIX))
     )
-    return mn.members_by_source(members, attribution)
+    listed = checkpoint(mn.members_by_source(members, attribution))
+    write_pairs(listed, "source", "node", os.path.join(output_root(spark, out_dir, "members"), "sortByNovel"))
+    return listed
 
 
 def cooccurrence_links(spark: SparkSession, data_dir: str) -> DataFrame:

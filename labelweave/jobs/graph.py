@@ -7,11 +7,16 @@ DataFrame. Community jobs run the synchronous label propagation of
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelweave.operators import communities as comm
 from labelweave.operators import links as lk
 from labelweave.operators import propagation as prop
+from labelweave.session import output_root, write_quarantine
+from labelweave.sinks.text_reports import write_pairs
 from labelweave.sources.tables import read_table
 
 
@@ -32,12 +37,19 @@ def run_detection(
     max_iter: int = 50,
 ) -> tuple[DataFrame, prop.PropagationResult]:
     """Clean the links and detect communities; returns the edges and the run."""
+    started = time.monotonic()
     edges = _edges(spark, data_dir)
-    return edges, prop.propagate(edges, tol=tol, tie_break=tie_break, seed=seed, max_iter=max_iter)
+    run = prop.propagate(edges, tol=tol, tie_break=tie_break, seed=seed, max_iter=max_iter)
+    print(f"{len(run.history)} rounds in {time.monotonic() - started:.1f} seconds")
+    return edges, run
+
 
+def clean_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid weighted edges of the link table (repeats, self-loops and odd weights kept).
 
-def clean_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid weighted edges of the link table (repeats, self-loops and odd weights kept)."""
+    Rows that are rejected, or that text outputs cannot carry, are quarantined with a reason.
+    """
+    write_quarantine(lk.link_quarantine(_links(spark, data_dir)), out_dir)
     return _edges(spark, data_dir)
 
 
@@ -130,10 +142,12 @@ def round_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.history_frame(spark)
 
 
-def community_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members of each detected community, one row per node, communities kept together."""
+def community_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Members of each detected community, one row per node, also written as ``label node`` lines."""
     _, run = run_detection(spark, data_dir)
-    return comm.community_members(run.labels)
+    members = comm.community_members(run.labels)
+    write_pairs(members, "label", "node", os.path.join(output_root(spark, out_dir, "members"), "sortByLabel"))
+    return members
 
 
 def community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

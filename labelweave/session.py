@@ -49,6 +49,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+def output_root(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """``out_dir``, or a new folder under the checkpoint folder when none is given."""
+    return out_dir or scratch_path(spark, name)
+
+
+def write_quarantine(rejected: DataFrame, out_dir: str | None = None) -> None:
+    """Keep rejected input rows as Parquet in the folder ``quarantine`` of the output."""
+    root = output_root(rejected.sparkSession, out_dir, "rejected")
+    rejected.write.mode("errorifexists").parquet(os.path.join(root, "quarantine"))
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
     return df.limit(max_rows + 1).count() <= max_rows
