@@ -10,10 +10,14 @@ full ones by cutting documents; the last is cut into lengths that are powers of
 from __future__ import annotations
 
 import functools
+import re
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -24,63 +28,69 @@ PIECES = (
 )
 
 
+# A word of plain letters, then plain punctuation: these are its two parts for the tokenizer.
+_PLAIN = re.compile(r"([A-Za-zß-öø-ÿÀ-ÖØ-Þ]*)([!-&(-/:-@\[-`{-~]*)")
+
+
 class WordEncoder:
     """Token ids of whole texts for lower-case byte-level tokenizers that drop white space.
 
     Such a tokenizer never joins characters across a space or newline, so a text's ids
-    are those of its words in order. Each distinct word is normalised and split once, and each
-    distinct part of a word is tokenised once, while ``remembered`` of them fit in memory.
-    Strings of special tokens are ordinary text.
+    are those of its words in order. Each distinct word of a batch is looked up once. New words are
+    split into parts, and each distinct part is tokenised once, while ``remembered`` words
+    and parts fit in memory. Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str, remembered: int = 200_000):
+    def __init__(self, definition: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._remembered = remembered
-        self._forget()
-
-    def _forget(self) -> None:
-        self._index: dict[str, int] = {}
-        self._parts: dict[str, list[int]] = {}
-        self._ids, self._starts, self._counts = (np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64))
-
-    def _word(self, word: str) -> list[int]:
-        ids: list[int] = []
-        stem, mark = (word[:-1], word[-1]) if word[-1:] in {".", ","} else (word, "")
-        if stem.isascii() and stem.isalpha():
-            parts = [stem.lower(), mark] if mark else [stem.lower()]
-        else:
-            normal = self._tokenizer.normalizer.normalize_str(word)
-            parts = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-        for part in parts:
-            known = self._parts.get(part)
-            if known is None:
-                known = self._parts[part] = [t.id for t in self._tokenizer.model.tokenize(part)]
-            ids += known
+        letters = [c for c in map(chr, range(0xC0, 0x100)) if c.isalpha()]
+        self._as_bytes = str.maketrans({c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+        self._words: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+
+    def _split(self, word: str) -> list[str]:
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            stem, marks = plain.groups()
+            stem = stem.lower()
+            return [stem if stem.isascii() else stem.translate(self._as_bytes), marks]
+        normal = self._tokenizer.normalizer.normalize_str(word)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _part(self, part: str) -> bytes:
+        ids = self._parts.get(part)
+        if ids is None:
+            found = [t.id for t in self._tokenizer.model.tokenize(part)] if part else []
+            ids = self._parts[part] = array("I", found).tobytes()
         return ids
 
-    def _learn(self, words: list[str]) -> None:
-        found = [self._word(w) for w in words]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        self._index.update(zip(words, range(len(self._index), len(self._index) + len(words))))
-        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(counts) - counts)
-        self._counts = np.append(self._counts, counts)
-        self._ids = np.append(self._ids, np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()))
+    def _word(self, word: str) -> bytes:
+        ids = self._words.get(word)
+        if ids is None:
+            ids = self._words[word] = b"".join(map(self._part, self._split(word)))
+        return ids
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self._index) > self._remembered:
-            self._forget()
-        new = {w for ws in words for w in ws if w not in self._index}
-        if new:
-            self._learn(sorted(new))
+        for known in (self._words, self._parts):
+            if len(known) > self._remembered:
+                known.clear()
+        column = pa.array([t or "" for t in texts], pa.large_string())
+        lists = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
+        words = pc.list_flatten(lists).dictionary_encode()
+        found = [self._word(w) for w in words.dictionary.to_pylist()]
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        at, ends = words.indices.to_numpy(), lists.offsets.to_numpy()
         out = []
-        for ws in words:
-            at = np.fromiter(map(self._index.__getitem__, ws), np.int64, len(ws))
-            counts = self._counts[at]
+        for first, end in zip(ends[:-1], ends[1:]):
+            own = at[first:end]
+            counts = sizes[own]
             before = np.cumsum(counts) - counts
-            out.append(self._ids[np.repeat(self._starts[at] - before, counts) + np.arange(counts.sum())])
+            out.append(ids[np.repeat(starts[own] - before, counts) + np.arange(counts.sum())])
         return out
 
 
