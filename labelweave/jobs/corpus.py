@@ -226,6 +226,16 @@ def attribute_communities(spark: SparkSession, data_dir: str, out_dir: str | Non
     return attribution
 
 
+def community_source_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each community's mentions fall in its attributed novel, over all authors' sources."""
+    counts = checkpoint(mn.mention_counts(_mentions(spark, data_dir)))
+    attribution = mn.dominant_source(counts.where(F.col("source").startswith(AUTHOR_PREFIX)))
+    totals = counts.groupBy("label").agg(F.sum("mentions").alias("total_mentions"))
+    return attribution.join(totals, "label").select(
+        "label", "source", "mentions", "total_mentions", (F.col("mentions") / F.col("total_mentions")).alias("purity")
+    )
+
+
 def members_by_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every member under the novel its community was attributed to, also written as ``source node`` lines."""
     members = _members(spark, data_dir)
@@ -245,7 +255,7 @@ def cooccurrence_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of the co-occurrence graph, each attributed to its dominant source."""
     mentions = _mentions(spark, data_dir)
-    edges = cr.cooccurrence_links(mentions).select("src", "dst", "weight")
+    edges = checkpoint(cr.cooccurrence_links(mentions).select("src", "dst", "weight"))
     run = prop.propagate(edges)
     detected = maybe_broadcast(run.labels)
     counts = mn.mention_counts(

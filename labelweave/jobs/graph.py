@@ -13,9 +13,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from labelweave.operators import communities as comm
+from labelweave.operators import community_comparison as cmp
 from labelweave.operators import links as lk
+from labelweave.operators import name_variants as nv
 from labelweave.operators import propagation as prop
-from labelweave.session import output_root, write_quarantine
+from labelweave.operators.components import connected_components as components_of
+from labelweave.operators.importance import pagerank
+from labelweave.session import checkpoint, output_root, write_quarantine
 from labelweave.sinks.text_reports import write_pairs
 from labelweave.sources.tables import read_table
 
@@ -188,9 +192,27 @@ def graph_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected components, named by their smallest node."""
-    from labelweave.operators.components import connected_components as cc
+    return components_of(_edges(spark, data_dir))
 
-    return cc(_edges(spark, data_dir))
+
+def community_sizes_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Community sizes within each connected component of the novels' and the tales' links together."""
+    links = _links(spark, data_dir).unionByName(read_table(spark, data_dir, "tale_links"))
+    edges = checkpoint(lk.clean_links(links))
+    return cmp.sizes_by_component(prop.propagate(edges).labels, components_of(edges))
+
+
+def character_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every character's importance in the weighted link graph, within 0.1% of the exact PageRank."""
+    return pagerank(_edges(spark, data_dir))
+
+
+def unify_name_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The link graph with spellings of one name merged; each node's unified name is written too."""
+    edges = _edges(spark, data_dir)
+    path = os.path.join(output_root(spark, out_dir, "names"), "unified_names")
+    nv.unified_names(edges).write.mode("errorifexists").parquet(path)
+    return nv.rewire(edges, spark.read.parquet(path))
 
 
 def community_stability_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
