@@ -161,11 +161,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, per
 
 def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, component`` over the distinct sets that are similar to another one."""
-    postings = classes.select("set_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "gram"))
+    postings = classes.select("set_id", F.posexplode("prefix").alias("pos", "gram"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    live = written(
-        postings.join(shared, "gram").join(classes.select("set_id", "parity"), "set_id"), "shared-shingles"
-    )
+    sets = classes.select("set_id", F.col("n_shingles").alias("size"), "parity")
+    live = written(postings.join(shared, "gram").join(sets, "set_id"), "shared-shingles")
     links = docs.sparkSession.createDataFrame([], "x long, y long")
     merged = links.select(F.col("x").alias("node"), F.col("y").alias("component"))
     filters = _may_be_similar(percent)
@@ -179,13 +178,13 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
         if pivots is None:
             pairs = placed.alias("a").join(placed.alias("b"), apart & (F.col("a.set_id") < F.col("b.set_id")))
         else:
-            whole = F.struct(*placed.columns)
-            picks = [
-                F.min_by(whole, F.xxhash64("set_id", F.lit(seed)) if pivots == 1 else F.xxhash64("set_id", "gram", F.lit(seed)))
-                for seed in range(pivots)
-            ]
-            chosen = placed.groupBy("gram").agg(F.array_distinct(F.array(*picks)).alias("picks"))
-            pivot = chosen.select(F.explode("picks").alias("p")).select("p.*")
+            # One pivot per slot, so each row is shuffled once however many pivots there are. A lone
+            # pivot is the same set for all shingles that it shares with a group.
+            slot = F.pmod(F.xxhash64("gram", "set_id"), F.lit(pivots))
+            chosen = placed.groupBy("gram", slot.alias("slot")).agg(
+                F.min_by(F.struct(*placed.columns), F.xxhash64("set_id")).alias("p")
+            )
+            pivot = chosen.select("p.*")
             pairs = placed.alias("a").join(pivot.alias("b"), apart)
         pairs = pairs.select(
             F.least("a.set_id", "b.set_id").alias("x"), F.greatest("a.set_id", "b.set_id").alias("y")
