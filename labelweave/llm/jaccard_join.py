@@ -151,7 +151,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, per
             hits.append(100 * both >= percent * (len(a) + len(b) - both))
         return pd.Series(hits, dtype=bool)
 
-    pairs = written(pairs, "similar-candidates")
     ids = pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct()
     sets = _full_sets(docs, classes.select("set_id", "doc_id", "digest").join(ids, "set_id"), n)
     x = sets.select(F.col("set_id").alias("x"), F.col("grams").alias("x_grams"))
@@ -166,6 +165,7 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
     sets = classes.select("set_id", F.col("n_shingles").alias("size"), "parity")
     live = written(postings.join(shared, "gram").join(sets, "set_id"), "shared-shingles")
     links = docs.sparkSession.createDataFrame([], "x long, y long")
+    judged = links
     merged = links.select(F.col("x").alias("node"), F.col("y").alias("component"))
     filters = _may_be_similar(percent)
     for pivots in (*PIVOT_ROUNDS, None):
@@ -189,6 +189,9 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
         pairs = pairs.select(
             F.least("a.set_id", "b.set_id").alias("x"), F.greatest("a.set_id", "b.set_id").alias("y")
         ).distinct()
+        # A pair that an earlier round found too different isn't verified again.
+        pairs = written(pairs.join(judged, ["x", "y"], "left_anti"), "similar-candidates")
+        judged = judged.unionByName(pairs)
         links = written(links.unionByName(_verified(pairs, docs, classes, n, percent)), "similar-sets")
         merged = component_roots(links)
     return merged
