@@ -6,10 +6,13 @@ fingerprint is the line with the smallest hash in it. Two equal runs of that len
 contain equal windows, so they are certain to share a fingerprint, while most lines
 need no comparison at all.
 
-Fingerprints found at several positions are joined back to their positions. Around
-each, every window that holds the fingerprint is compared with the earliest equal
-window, which extends the match in both directions as far as the lines agree. All
-but the earliest copy of each run are cut out of the texts.
+Fingerprints found at several positions are joined back to their positions, and every
+window that holds one is compared with the earliest equal window. These windows cover a
+repeated run from its first line on, but may stop short of its end, where no further
+window fits. So the shortest run of that length up to each line is compared too, under the
+fingerprint of the window that it starts with. Together they cover exactly the lines that
+belong to a later copy, whichever earlier text agrees with it furthest. All but the earliest
+copy of each run are cut out of the texts.
 """
 
 from __future__ import annotations
@@ -35,31 +38,59 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """The window at each line, with its fingerprint and a hash of all its lines."""
+    """Each line with the window at it (``ahead``) and the shortest long enough run up to it (``behind``).
+
+    Either is null where the text has too few words or, for ``behind``, where it is itself a window.
+    ``selected`` marks one window for each position of a fingerprint.
+    """
     ahead = Window.partitionBy(*KEY).orderBy("before").rangeBetween(0, min_words - 1)
+    behind = Window.partitionBy(*KEY).orderBy("upto").rangeBetween(1 - min_words, 0)
     order = Window.partitionBy(*KEY).orderBy("before")
+    window = F.struct(
+        "pos",
+        F.max("pos").over(ahead).alias("last"),
+        "before",
+        F.sum("words").over(ahead).alias("words"),
+        F.min(F.struct("hash", "pos")).over(ahead).alias("least"),
+        F.xxhash64(F.collect_list("hash").over(ahead)).alias("content"),
+    )
+    ending = F.struct(
+        F.first("pos").over(behind).alias("pos"),
+        F.col("pos").alias("last"),
+        F.first("before").over(behind).alias("before"),
+        F.sum("words").over(behind).alias("words"),
+        F.first("ahead.least").over(behind).alias("least"),
+        F.xxhash64(F.collect_list("hash").over(behind)).alias("content"),
+    )
     return (
         _lines(docs)
+        .withColumn("upto", F.col("before") + F.col("words"))
+        .withColumn("ahead", window)
+        .withColumn("behind", ending)
         .select(
             *KEY,
-            "pos",
-            "before",
-            F.max("pos").over(ahead).alias("last"),
-            F.sum("words").over(ahead).alias("words"),
-            F.min(F.struct("hash", "pos")).over(ahead).alias("least"),
-            F.xxhash64(F.collect_list("hash").over(ahead)).alias("content"),
+            F.when(F.col("ahead.words") >= min_words, F.col("ahead")).alias("ahead"),
+            F.when(F.col("behind.words") - F.col("words") >= min_words, F.col("behind")).alias("behind"),
+            F.coalesce(F.lag("ahead.least.pos").over(order) != F.col("ahead.least.pos"), F.lit(True)).alias("selected"),
         )
-        .where(F.col("words") >= min_words)
-        .withColumn("selected", F.coalesce(F.lag("least.pos").over(order) != F.col("least.pos"), F.lit(True)))
-        .select(*KEY, "pos", "last", "words", F.col("least.hash").alias("fingerprint"), "content", "selected")
     )
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``row_id, row_hash, runs``: the line ranges ``(first, last)`` of each text that repeat earlier ones."""
     windows = _windows(docs, min_words)
-    shared = windows.where("selected").groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = windows.join(shared.select("fingerprint"), "fingerprint")
+    shared = (
+        windows.where(F.col("selected") & F.col("ahead").isNotNull())
+        .groupBy(F.col("ahead.least.hash").alias("fingerprint"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+    )
+    both = F.filter(F.array("ahead", "behind"), lambda w: w.isNotNull())
+    candidates = (
+        windows.select(*KEY, F.explode(both).alias("w"))
+        .select(*KEY, "w.pos", "w.last", "w.before", "w.words", F.col("w.least.hash").alias("fingerprint"), "w.content")
+        .join(shared.select("fingerprint"), "fingerprint")
+    )
     same = ["fingerprint", "content", "words"]
     earliest = (
         candidates.groupBy(*same)
@@ -71,7 +102,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     above = Window.partitionBy(*KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*KEY).orderBy("pos")
-    starts = F.coalesce(F.col("pos") > F.max("last").over(above) + 1, F.lit(True))
+    # Counted in words, so that a run goes on over blank lines.
+    starts = F.coalesce(F.col("before") > F.max(F.col("before") + F.col("words")).over(above), F.lit(True))
     return (
         later.select(*KEY, "pos", "last", starts.cast("int").alias("starts"))
         .withColumn("run", F.sum("starts").over(upto))

@@ -44,6 +44,39 @@ def test_later_copies_of_long_runs_are_cut(spark):
     assert line_dedup.drop_repeated_lines(frame(spark, docs).limit(0)).collect() == []
 
 
+def test_repeated_runs_are_cut_to_their_last_line(spark):
+    rng = random.Random(5)
+    long, short, other, own = line(rng, 60), line(rng, 40), line(rng, 45), line(rng, 30)
+    docs = [
+        (1, "\n".join([long, other])),
+        (2, "\n".join([long, short, own])),
+        (3, "\n".join([own, long, "", short])),
+        (4, "\n".join([long, short])),
+        (5, "\n".join([short, long, other, short])),
+    ]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, docs), 50).collect()}
+    assert got == {1: docs[0][1], 2: f"{short}\n{own}", 3: own, 4: "", 5: f"{short}\n{short}"}
+
+
+def test_cut_lines_are_those_of_all_repeated_runs(spark):
+    rng = random.Random(6)
+    lines = [line(rng, n) for n in (3, 8, 15, 22, 30, 41, 49, 50, 70)]
+    texts = [rng.choices(lines, k=rng.randint(1, 9)) for _ in range(120)]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        cut = set()
+        for first in range(len(text)):
+            for last in range(first, len(text)):
+                run = tuple(text[first : last + 1])
+                if len(" ".join(run).split()) >= 50:
+                    of, end = seen.setdefault(run, (i, last))
+                    if of < i or end < first:
+                        cut.update(range(first, last + 1))
+        expected[i] = "\n".join(x for j, x in enumerate(text) if j not in cut)
+    docs = [(i, "\n".join(text)) for i, text in enumerate(texts)]
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, docs), 50).collect()} == expected
+
+
 def test_similar_documents_match_all_pairs(spark):
     rng = random.Random(2)
     texts = [line(rng, 60).split() for _ in range(6)]
