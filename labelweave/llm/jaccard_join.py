@@ -71,9 +71,12 @@ def _rare_first(words: np.ndarray, n: int, frequencies: np.ndarray) -> np.ndarra
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, digest, rare-first prefix and parity bits of its shingle set."""
-    texts = docs.select("doc_id", "text")
-    frequencies = docs.sparkSession.sparkContext.broadcast(word_frequencies(texts.select("text")))
+    """Per document: set size, digest, rare-first prefix and parity bits of its shingle set.
+
+    All columns but ``text`` are passed on; they hold whole numbers.
+    """
+    keys = [c for c in docs.columns if c != "text"]
+    frequencies = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs.select("text")))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in sliced(batches):
@@ -92,11 +95,13 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     )
                 )
             out = pd.DataFrame(rows, columns=["n_shingles", "digest", "prefix", "parity"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
+            for i, key in enumerate(keys):
+                out.insert(i, key, batch[key].astype("Int64").to_numpy(dtype=object, na_value=None))
             yield out
 
-    schema = "doc_id long, n_shingles long, digest binary, prefix array<long>, parity array<long>"
-    return written(texts.mapInPandas(sign, schema), "shingle-signatures")
+    schema = ", ".join(f"{key} long" for key in keys)
+    schema += ", n_shingles long, digest binary, prefix array<long>, parity array<long>"
+    return written(docs.mapInPandas(sign, schema), "shingle-signatures")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -197,16 +202,8 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
     return merged
 
 
-def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
-
-    Two documents are linked when the Jaccard similarity of their sets of
-    ``n``-word shingles is at least ``percent`` / 100. ``component_id`` is the
-    smallest ``doc_id`` that links reach, the document itself included. Texts that
-    are null, empty or blank have no shingles and link with nothing. A null
-    ``doc_id`` is kept and named only if its whole component has no other id.
-    Rows that repeat an id are judged by their own texts. Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures of ``docs``, and ``digest, doc_id, component`` of each distinct set with shingles."""
     signed = _signatures(docs, n, percent)
     classes = written(
         signed.where("n_shingles > 0")
@@ -224,7 +221,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     placed = classes.select("set_id", "digest", "doc_id").join(
         merged.withColumnRenamed("node", "set_id"), "set_id", "left"
     )
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+    return signed, placed.withColumn("component", F.coalesce("component", "set_id"))
+
+
+def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+
+    Two documents are linked when the Jaccard similarity of their sets of
+    ``n``-word shingles is at least ``percent`` / 100. ``component_id`` is the
+    smallest ``doc_id`` that links reach, the document itself included. Texts that
+    are null, empty or blank have no shingles and link with nothing. A null
+    ``doc_id`` is kept and named only if its whole component has no other id.
+    Rows that repeat an id are judged by their own texts. Other columns are ignored.
+    """
+    signed, placed = _grouped(docs.select("doc_id", "text"), n, percent)
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(names, "component").select("digest", "component_id")
     return signed.join(named, "digest", "left").select(
@@ -237,11 +247,33 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id.
 
-    Rows that repeat an id and its text are one document and stay together. Rows
-    without an id always stay, as no result could name them.
+    A document is an id with its text: an id that stands for several texts loses only
+    those that are near copies, and rows that repeat both stay together. If no document of a
+    group has an id, a single row of it stays. Texts without words are in no group and stay.
     """
-    groups = similar_documents(docs, n, percent)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("extra_id")).distinct()
-    extra = maybe_broadcast(written(extra, "near-copies"))
-    whole = docs.select(F.struct("*").alias("doc"))
-    return whole.join(extra, F.col("doc.doc_id") == F.col("extra_id"), "left_anti").select("doc.*")
+    text_hash = F.xxhash64("text")
+    signed, placed = _grouped(docs.select("doc_id", "text", text_hash.alias("text_hash")), n, percent)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    sets = placed.select("digest", "component")
+    lowest = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(rank).alias("first"))
+    firsts = sets.join(lowest, "digest").groupBy("component").agg(F.min("first").alias("first"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    # Rows without an id can't be told from their copies, so those that stay are picked one by one.
+    listed = (
+        signed.join(sets.join(firsts, "component").select("digest", "first"), "digest")
+        .select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), is_first.alias("is_first"))
+        .where("not is_first or of_id is null")
+        .distinct()
+    )
+    listed = written(listed, "near-copies")
+
+    whole = docs.select(F.struct("*").alias("doc"), text_hash.alias("hash"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash"))
+    kept = whole.join(maybe_broadcast(listed), same, "left_anti").select("doc.*")
+    unnamed = (
+        whole.where("doc.doc_id is null")
+        .join(maybe_broadcast(listed.where("is_first")), same, "left_semi")
+        .select("doc.*")
+        .dropDuplicates(["text"])
+    )
+    return kept.unionByName(unnamed)

@@ -100,6 +100,32 @@ def test_similar_documents_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if group[i] == i)
 
 
+def test_one_near_copy_stays_whatever_its_id(spark):
+    rng = random.Random(7)
+    first, second, third, alone = (line(rng, 60) for _ in range(4))
+    rows = [
+        (1, first),
+        (2, first + " end"),
+        (2, alone),
+        (3, second),
+        (3, second + " end"),
+        (None, second),
+        (None, third),
+        (None, third),
+        (None, third + " end"),
+        (None, " "),
+        (None, " "),
+        (4, None),
+        (1, first),
+    ]
+    kept = [(r.doc_id, r.text) for r in jaccard_join.one_per_group(frame(spark, rows), 3, 90).collect()]
+    assert len(kept) == 8
+    assert kept.count((1, first)) == 2 and kept.count((2, alone)) == 1
+    assert sum(t in (second, second + " end") for i, t in kept if i == 3) == 1
+    assert sum((t or "").startswith(third) for i, t in kept if i is None) == 1
+    assert kept.count((None, " ")) == 2 and kept.count((4, None)) == 1
+
+
 def test_similar_documents_without_rows(spark):
     assert jaccard_join.similar_documents(frame(spark, [(1, "a")]).limit(0)).collect() == []
 
