@@ -9,7 +9,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelweave.llm import byte_bpe, jaccard_join, line_dedup, packing, quality, url_filter, vector_search
+from labelweave.llm import (
+    byte_bpe,
+    jaccard_join,
+    line_dedup,
+    packing,
+    quality,
+    substring_dedup,
+    url_filter,
+    vector_search,
+)
 from labelweave.sources.tables import read_table
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
@@ -84,3 +93,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings with the highest inner product for every hundredth embedding."""
     vectors = vector_search.scaled_vectors(read_table(spark, data_dir, "embeddings"))
     return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def texts_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    cut = substring_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"), size=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("begins").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
