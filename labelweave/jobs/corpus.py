@@ -13,6 +13,7 @@ from labelweave.operators import propagation as prop
 from labelweave.operators import sketches as sk
 from labelweave.operators.agreement import adjusted_rand_index
 from labelweave.operators.links import clean_links, graph_nodes
+from labelweave.operators.segmentation import segment_lines
 from labelweave.sources import corpus as cp
 from labelweave.sources.adjacency import parse_adjacency as _parse_adjacency
 from labelweave.sources.label_state import parse_label_state as _parse_label_state
@@ -145,6 +146,11 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return cp.tokenize_corpus(_lines(spark, data_dir))
 
 
+def segment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus lines with blanks around every member name, also inside longer tokens, and how many there are."""
+    return segment_lines(load_corpus(spark, data_dir), _members(spark, data_dir))
+
+
 def filter_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus lines of the sources whose name starts with the author prefix."""
     kept = cp.restrict_to_prefix(_lines(spark, data_dir), AUTHOR_PREFIX)
