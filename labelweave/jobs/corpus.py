@@ -14,6 +14,7 @@ from labelweave.operators import sketches as sk
 from labelweave.operators.agreement import adjusted_rand_index
 from labelweave.operators.links import clean_links, graph_nodes
 from labelweave.operators.segmentation import segment_lines
+from labelweave.plans.source_graphs import export_source_graphs
 from labelweave.sources import corpus as cp
 from labelweave.sources.adjacency import parse_adjacency as _parse_adjacency
 from labelweave.sources.label_state import parse_label_state as _parse_label_state
@@ -242,17 +243,25 @@ def community_source_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _members_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = _members(spark, data_dir)
+    counts = mn.mention_counts(mn.match_mentions(_lines(spark, data_dir), members, AUTHOR_PREFIX))
+    return mn.members_by_source(members, mn.dominant_source(counts))
+
+
 def members_by_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every member under the novel its community was attributed to, also written as ``source node`` lines."""
-    members = _members(spark, data_dir)
-    attribution = mn.dominant_source(
-        mn.mention_counts(mn.match_mentions(_lines(spark, data_dir), members, AUTHOR_PREFIX))
-    )
-    listed = checkpoint(mn.members_by_source(members, attribution))
+    listed = checkpoint(_members_by_source(spark, data_dir))
     write_pairs(listed, "source", "node", os.path.join(output_root(spark, out_dir, "members"), "sortByNovel"))
     return listed
 
 
+def novel_graph_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A GEXF graph per novel with the members attributed to it, and what each graph holds and leaves out."""
+    edges = clean_links(read_table(spark, data_dir, "name_links"))
+    return export_source_graphs(edges, _members_by_source(spark, data_dir), output_root(spark, out_dir, "novel-graphs"))
+
+
 def cooccurrence_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Character graph from the corpus: members sharing a line are linked."""
     return cr.cooccurrence_links(_mentions(spark, data_dir))
