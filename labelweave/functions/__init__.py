@@ -13,6 +13,7 @@ from labelweave.functions.text import (
     WHITESPACE_CLASS,
     is_blank,
     is_writable_name,
+    simple_lower,
     source_name,
     split_first,
     split_tokens,
@@ -26,6 +27,7 @@ __all__ = [
     "is_finite",
     "is_writable_name",
     "plain_decimal",
+    "simple_lower",
     "source_name",
     "split_first",
     "split_tokens",

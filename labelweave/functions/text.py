@@ -29,6 +29,14 @@ def source_name(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"(?s)\.(txt|TXT).*$", "")
 
 
+def simple_lower(text: Column) -> Column:
+    """Each character in lower case by itself.
+
+    ``lower`` maps two capitals by context or to two characters; they are replaced first.
+    """
+    return F.lower(F.translate(text, "İΣ", "iσ"))
+
+
 def is_writable_name(name: Column) -> Column:
     """True when a name can be printed in the line formats without ambiguity."""
     return ~F.regexp_like(name, F.lit(UNWRITABLE_CLASS))

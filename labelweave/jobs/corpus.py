@@ -37,8 +37,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "novel_lines")
 
 
-def _mentions(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
-    return mn.match_mentions(_lines(spark, data_dir), _members(spark, data_dir), prefix)
+def _mentions(
+    spark: SparkSession, data_dir: str, prefix: str | None = None, keep_copies: bool = False
+) -> DataFrame:
+    return mn.match_mentions(_lines(spark, data_dir), _members(spark, data_dir), prefix, keep_copies)
 
 
 def parse_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -175,7 +177,7 @@ def member_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmentioned_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members never mentioned in the corpus."""
-    return mn.unmentioned_members(_members(spark, data_dir), _mentions(spark, data_dir))
+    return mn.unmentioned_members(_members(spark, data_dir), _mentions(spark, data_dir, keep_copies=True))
 
 
 def top_members_per_community(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +207,7 @@ def near_miss_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: lines, empty lines, tokens, mentions, distinct members, attributed communities."""
-    mentions = _mentions(spark, data_dir)
+    mentions = checkpoint(_mentions(spark, data_dir).select("source", "node", "label"))
     attribution = mn.dominant_source(mn.mention_counts(mentions))
     corpus = cp.load_corpus(_lines(spark, data_dir))
     return cr.source_summary(corpus, mentions, attribution)
@@ -264,7 +266,7 @@ def novel_graph_exports(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def cooccurrence_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Character graph from the corpus: members sharing a line are linked."""
-    return cr.cooccurrence_links(_mentions(spark, data_dir))
+    return cr.cooccurrence_links(_mentions(spark, data_dir, keep_copies=True))
 
 
 def corpus_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +292,7 @@ def partition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_members_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct members mentioned per source, from HyperLogLog sketches."""
-    return sk.approx_distinct_members(_mentions(spark, data_dir))
+    return sk.approx_distinct_members(_mentions(spark, data_dir, keep_copies=True))
 
 
 def approx_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,17 +19,20 @@ from labelweave.session import maybe_broadcast
 from labelweave.sources.corpus import restrict_to_prefix, token_occurrences
 
 
-def match_mentions(lines: DataFrame, members: DataFrame, prefix: str | None = None) -> DataFrame:
+def match_mentions(
+    lines: DataFrame, members: DataFrame, prefix: str | None = None, keep_copies: bool = False
+) -> DataFrame:
     """``source, file_name, line_no, pos, node, label`` (+ ``file_modified`` when present).
 
     ``lines`` are raw corpus rows ``(file_name, line_no, text, ...)``, possibly
-    with repeated copies; ``members`` is ``(label, node)`` with one row per node.
+    with repeated copies; ``members`` is ``(label, node)`` with one row per node. ``keep_copies`` leaves the
+    mentions of repeated rows in, for uses that absorb them anyway, and saves the shuffle.
     """
     tokens = token_occurrences(restrict_to_prefix(lines, prefix))
     names = maybe_broadcast(members.select(F.col("node").alias("token"), "label"))
     hits = tokens.join(names, "token").withColumnRenamed("token", "node")
     extra = ["file_modified"] if "file_modified" in lines.columns else []
-    return hits.dropDuplicates(["file_name", "line_no", "pos"]).select(
+    return (hits if keep_copies else hits.dropDuplicates(["file_name", "line_no", "pos"])).select(
         "source", "file_name", "line_no", "pos", "node", "label", *extra
     )
 

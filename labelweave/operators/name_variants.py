@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelweave.functions import SUM_TYPE
+from labelweave.functions import SUM_TYPE, simple_lower
 from labelweave.operators.links import merge_repeated_links
 
 # The six ASCII white-space characters and the ideographic space.
@@ -13,11 +13,8 @@ _SURROUNDING = " \t\n\x0b\f\r　"
 
 
 def variant_key(name: Column) -> Column:
-    """What all variants of a name have in common: the name trimmed and in simple lower case.
-
-    ``lower`` maps two capitals by context or to two characters; they are replaced first.
-    """
-    return F.lower(F.translate(F.btrim(name, F.lit(_SURROUNDING)), "İΣ", "iσ"))
+    """What all variants of a name have in common: the name trimmed and in simple lower case."""
+    return simple_lower(F.btrim(name, F.lit(_SURROUNDING)))
 
 
 def unified_names(edges: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ from labelweave.session import (
     drop_bucketed_table,
 )
 
+# Edges that a bucket of the edge table holds at most, as far as no single node has more.
+EDGES_PER_BUCKET = 5_000_000
+# Share of changed nodes up to which a round recounts only the nodes that point to one.
+FRONTIER_SHARE = 0.1
+
 STATS_SCHEMA = StructType(
     [
         StructField("round", IntegerType(), False),
@@ -165,6 +170,7 @@ def _decide(stream: DataFrame, tie_break: str, seed: int, round_no: int) -> Data
 def prepare_graph(edges: DataFrame, broadcast_labels: bool) -> PreparedGraph:
     """Merge repeated edges (votes add up either way) and lay them out for the rounds.
 
+    There are as many buckets as the session has shuffle partitions, or more if the edges need them.
     ``broadcast_labels`` must only be true when the node count has been checked
     against the broadcast limit.
     """
@@ -174,7 +180,9 @@ def prepare_graph(edges: DataFrame, broadcast_labels: bool) -> PreparedGraph:
     merged = checkpoint(
         merge_repeated_links(edges).select("src", "dst", "weight").observe(obs, F.count(F.lit(1)).alias("n"))
     )
-    limit = max(1, int(obs.get["n"]) // parts)
+    n_edges = int(obs.get["n"])
+    parts = max(parts, -(-n_edges // EDGES_PER_BUCKET))
+    limit = max(1, n_edges // parts)
     key = "src" if broadcast_labels else "dst"
     # Each hot node holds more than 1/parts of the edges, so there are fewer than
     # ``parts`` of them and the list is safe to bring to the driver.
@@ -188,12 +196,18 @@ def prepare_graph(edges: DataFrame, broadcast_labels: bool) -> PreparedGraph:
     return graph
 
 
+def frontier(graph: PreparedGraph, changed: DataFrame) -> DataFrame:
+    """``src``: the nodes, hot ones apart, that point to a node of ``changed(node)``."""
+    return graph.cold.join(changed.select(F.col("node").alias("dst")), "dst", "left_semi").select("src").distinct()
+
+
 def propagate_step(
     graph: PreparedGraph,
     labels: DataFrame,
     tie_break: str = "min",
     seed: int = 0,
     round_no: int = 1,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
     """One synchronous round: ``node, prev_label, label`` for every node of ``labels``.
 
@@ -201,12 +215,19 @@ def propagate_step(
     so one aggregation per node yields both the winning label and the previous
     one; a node without votes keeps its label and no join with the old state
     is needed.
+
+    ``changed`` are the nodes with a new label since the round before. If given, only nodes that point to
+    one of them vote again; for the others, the same votes would lead to the label that they have.
+    That holds for ties that go to the smallest label, not for seeded ones, which fall anew every round.
     """
+    cold = graph.cold
+    if changed is not None and tie_break == "min":
+        cold = cold.join(frontier(graph, changed), "src", "left_semi")
     targets = labels.select(F.col("node").alias("dst"), "label")
     own = _own_rows(labels)
     if graph.mode == "local":
         shared = F.broadcast(targets)
-        cold_votes = _summed_votes(graph.cold.join(shared, "dst"))
+        cold_votes = _summed_votes(cold.join(shared, "dst"))
         if graph.hot is None:
             return _decide(cold_votes.unionByName(own), tie_break, seed, round_no)
         hot_set = F.broadcast(graph.hot_nodes.select(F.col("hot").alias("node")))
@@ -218,7 +239,7 @@ def propagate_step(
             hot_votes.unionByName(own.join(hot_set, "node", "left_semi")), tie_break, seed, round_no
         ).repartition(graph.buckets, "node")
         return cold_step.unionByName(hot_step)
-    joined = graph.cold.join(targets, "dst")
+    joined = cold.join(targets, "dst")
     if graph.hot is not None:
         hot_targets = F.broadcast(targets.join(F.broadcast(graph.hot_nodes.select(F.col("hot").alias("dst"))), "dst", "left_semi"))
         joined = joined.unionByName(graph.hot.join(hot_targets, "dst"))
@@ -321,30 +342,35 @@ def propagate(
     """
     spark = edges.sparkSession
     started = time.perf_counter()
-    parts = graph.buckets if graph is not None else int(spark.conf.get("spark.sql.shuffle.partitions"))
     if labels is None:
         labels = initial_labels(edges)
-    obs = Observation("start")
-    counted = labels.select("node", "label").observe(obs, F.count(F.lit(1)).alias("n"))
-    current, name, path = bucketed_table(counted.repartition(parts, "node"), "node", parts, "round_start")
-    n_nodes = int(obs.get["n"])
-    kept: list[tuple[DataFrame, tuple[str, str]]] = [(current, (name, path))]
-    if n_nodes == 0:
-        return PropagationResult(current, [], 0, True, time.perf_counter() - started, start_round - 1, [current])
+    labels = labels.select("node", "label")
+    n_nodes = labels.count()
     own_graph = graph is None
     if own_graph:
         graph = prepare_graph(edges, broadcast_labels=n_nodes <= broadcast_max_rows)
+    current, name, path = bucketed_table(
+        labels.repartition(graph.buckets, "node"), "node", graph.buckets, "round_start"
+    )
+    kept: list[tuple[DataFrame, tuple[str, str]]] = [(current, (name, path))]
+    if n_nodes == 0:
+        if own_graph:
+            graph.release(spark)
+        return PropagationResult(current, [], 0, True, time.perf_counter() - started, start_round - 1, [current])
+    changed = None
     history: list[Row] = []
     converged = False
     round_no = start_round - 1
     for round_no in range(start_round, start_round + max_iter):
         step, stats, table = save_step(
-            propagate_step(graph, current, tie_break, seed, round_no), round_no, tol, graph.buckets
+            propagate_step(graph, current, tie_break, seed, round_no, changed), round_no, tol, graph.buckets
         )
         history.append(stats)
         if on_round is not None:
             on_round(round_no, step, stats)
         current = step.select("node", "label")
+        few = stats.n_changed <= FRONTIER_SHARE * n_nodes
+        changed = step.where(F.col("label") != F.col("prev_label")).select("node") if few else None
         kept = [(current, table)] + kept
         for _, (old_name, old_path) in kept[keep_states:]:
             drop_bucketed_table(spark, old_name, old_path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Largest row count a side may have before it is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,21 +62,24 @@ def write_quarantine(rejected: DataFrame, out_dir: str | None = None) -> None:
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to the planner.
+def maybe_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Broadcast ``df`` only when its rows and bytes prove it small; otherwise leave it to the planner.
 
-    The count runs ``df``'s plan, so use this for tables that are cheap to read
+    Counting runs ``df``'s plan, so use this for tables that are cheap to read
     (parsed member lists, checkpointed labels). For tables derived from a large
     aggregation, leave the choice to AQE, which broadcasts at run time from
     measured sizes.
     """
-    if row_count_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(texts, F.lit(8 * len(df.columns)))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 class HadoopFiles:

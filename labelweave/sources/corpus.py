@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelweave.functions import source_name, split_tokens
@@ -74,7 +74,10 @@ def tokenize_corpus(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_corpus(spark, path: str) -> DataFrame:
-    """Read the corpus text files under ``path``: ``source, file_name, line_no, text``."""
-    lines = read_text_lines(spark, path).withColumnRenamed("line", "text")
-    return with_source(lines).select("source", "file_name", "line_no", "text")
+def read_corpus(spark: SparkSession, path: str, prefix: str | None = None) -> DataFrame:
+    """Read the corpus text files under ``path``: ``source, file_name, line_no, text``.
+
+    With a ``prefix``, only files of sources that start with it are opened.
+    """
+    lines = read_text_lines(spark, path, prefix or "").withColumnRenamed("line", "text")
+    return restrict_to_prefix(with_source(lines), prefix).select("source", "file_name", "line_no", "text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,15 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, name_prefix: str = "") -> DataFrame:
     """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers per file.
 
     Files are split across tasks as usual. Each split's lines keep their order
     inside one partition, so a line's number is its position in the split plus
     the line count of the earlier splits of the same file. Those counts come from
-    one small row per split, not from a window over all lines.
+    one small row per split, not from a window over all lines. Files whose names don't start
+    with ``name_prefix`` are not opened.
     """
-    raw = spark.read.text(path).select(
+    chosen = re.sub(r"([*?\[\]{}\\])", r"\\\1", name_prefix) + "*"
+    raw = spark.read.option("pathGlobFilter", chosen).text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name_raw"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -7,6 +7,7 @@ import pytest
 from labelweave.jobs import changes, corpus, graph
 from labelweave.operators import propagation as prop
 from labelweave.operators.links import clean_links
+from labelweave.operators.mentions import match_mentions, mention_counts
 from labelweave.sources.tables import read_table
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -50,7 +51,9 @@ def test_round_plan_broadcasts_labels_and_aggregates_partially(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_prefix(spark, sf001):
-    text = plan_text(corpus.attribute_communities(spark, sf001))
+    members = spark.createDataFrame([(1, "a")], "label bigint, node string")
+    mentions = match_mentions(read_table(spark, sf001, "novel_lines"), members, prefix="Lanmo")
+    text = plan_text(mention_counts(mentions))
     scan = next(line for line in text.split("\n") if "FileScan" in line and "novel_lines" in line)
     assert "StringStartsWith(file_name,Lanmo)" in scan
     assert "file_modified" not in scan.split("]")[0]

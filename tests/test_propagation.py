@@ -198,3 +198,27 @@ def test_hot_source_side_path_gives_the_same_labels(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert labels_of(run) == want
     assert [h.n_changed for h in run.history] == [h[2] for h in history]
+
+
+def test_late_rounds_recount_few_nodes(spark, sf001, monkeypatch):
+    edges = clean_links(read_table(spark, sf001, "name_links"))
+    recounted = []
+    found = prop.frontier
+    monkeypatch.setattr(prop, "frontier", lambda g, c: recounted.append(found(g, c).count()) or found(g, c))
+    runs = {}
+    for share in (0.0, 1.0):
+        monkeypatch.setattr(prop, "FRONTIER_SHARE", share)
+        for tie_break in ("min", "seeded"):
+            run = prop.propagate(edges, tol=0.0, max_iter=12, tie_break=tie_break, seed=3)
+            runs[share, tie_break] = labels_of(run), [h.n_changed for h in run.history]
+    assert runs[0.0, "min"] == runs[1.0, "min"] and runs[0.0, "seeded"] == runs[1.0, "seeded"]
+    assert len(recounted) >= 5 and recounted[-1] < recounted[0] / 2
+
+
+def test_more_edges_get_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(prop, "EDGES_PER_BUCKET", 2)
+    run = prop.propagate(edges_of(spark, TWO_CLIQUES))
+    assert [h.n_changed for h in run.history] == [8, 2, 0]
+    graph = prop.prepare_graph(edges_of(spark, TWO_CLIQUES), broadcast_labels=True)
+    assert graph.buckets == 13
+    graph.release(spark)
