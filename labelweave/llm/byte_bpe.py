@@ -35,6 +35,22 @@ def _coder(ranks: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), words
 
 
+# White space of this length is encoded on its own: the library's pattern search fails on about a million characters.
+_LONG_BLANK = regex.compile(r"\s{100000,}")
+
+
+def encoded_text(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text that may hold white space of any length."""
+    ids, done = [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        # The last character before a word is left to the word, as the split pattern does.
+        end = blank.end() - (blank.end() < len(text))
+        ids += coder.encode_ordinary(text[done : blank.start()])
+        ids += coder._encode_single_piece(text[blank.start() : end])
+        done = end
+    return ids + coder.encode_ordinary(text[done:])
+
+
 @pandas_udf(StructType([StructField(end, ArrayType(IntegerType())) for end in ("head", "tail")]))
 def _boundaries(chunks: pd.Series, size: pd.Series, overlap: pd.Series) -> pd.DataFrame:
     """Where pre-tokens end after a visible character, in a chunk's first and last ``overlap`` characters."""
@@ -87,7 +103,7 @@ def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_cha
     @pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
         coder, _ = _coder(shared.value)
-        return texts.map(lambda t: np.array(coder.encode_ordinary(t or ""), "<u4").tobytes())
+        return texts.map(lambda t: np.array(encoded_text(coder, t or ""), "<u4").tobytes())
 
     texts = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StringType
 
@@ -55,3 +57,30 @@ def fingerprint(texts: pd.Series) -> pd.Series:
 def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     """Column form of :func:`digest_likeness`; null when either digest is."""
     return pd.Series([digest_likeness(a, b) if a and b else None for a, b in zip(left, right)], dtype=float)
+
+
+def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with ``next_`` copies of ``columns`` from the document with the next larger id.
+
+    Ids are split into ranges. The first document of each range is copied to the range before
+    (for the first range: the last), so every range finds its successors on its own. Null ids count as the
+    smallest, rows with the same id follow each other, and the last row is followed by the first.
+    """
+    known = F.coalesce("doc_id", F.lit(-(2**63)))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limits = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
+    place = F.size(F.filter(F.lit([int(x) for x in limits]), lambda x: x <= known))
+    if not limits:
+        place = F.lit(0)
+    firsts = docs.groupBy(place.alias("place")).agg(F.min(known).alias("first")).orderBy("place").collect()
+    borrower = F.lit(None).cast("int")
+    if firsts:
+        names = [r["first"] for r in firsts]
+        lender = F.create_map(*[F.lit(x) for i, n in enumerate(names) for x in (n, firsts[i - 1]["place"])])
+        borrower = F.when(known.isin(names), F.element_at(lender, known))
+    own = F.struct(place.alias("place"), F.lit(False).alias("lent"))
+    lent = F.struct(borrower.alias("place"), F.lit(True).alias("lent"))
+    spots = F.filter(F.array(own, lent), lambda s: s["place"].isNotNull())
+    order = Window.partitionBy("spot.place").orderBy("spot.lent", "doc_id", F.xxhash64("text"))
+    following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
+    return docs.withColumn("spot", F.explode(spots)).select("*", *following).where(~F.col("spot.lent")).drop("spot")

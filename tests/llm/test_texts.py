@@ -152,3 +152,11 @@ def test_fingerprints_follow_edits():
     assert fingerprints.digest_likeness(of(text), of(text)) == 1
     assert fingerprints.digest_likeness(of(text), of(edited)) > fingerprints.digest_likeness(of(text), of(other)) >= 0
     assert of(None) == of("")
+
+
+def test_each_document_is_followed_by_the_next_id(spark):
+    for ids in ([5, 3, None, 8, -2, 30, 7, 4, 11], [6], [None], [None, 2], []):
+        docs = spark.createDataFrame([(i, f"text {i}", "x") for i in ids], "doc_id long, text string, first string")
+        order = sorted(ids, key=lambda i: (i is not None, i))
+        got = {r.doc_id: r.next_text for r in fingerprints.with_next(docs, ["text"]).collect()}
+        assert got == {i: f"text {n}" for i, n in zip(order, order[1:] + order[:1])}
