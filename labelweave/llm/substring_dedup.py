@@ -103,7 +103,7 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _entry_type(step: int) -> np.dtype:
     """What a batch tells about the strings around an anchor: bytes on both sides, how many, and whose they are."""
     return np.dtype(
-        [("anchor", "<u8"), ("around", "<u8"), ("id", "<i8"), ("row", "<i4"), ("start", "<i4"), ("left", "u1"), ("right", "u1")]
+        [("anchor", "<u8"), ("id", "<i8"), ("row", "<i4"), ("start", "<i4"), ("left", "u1"), ("right", "u1")]
         + [("bytes", "u1", (2 * step - 2,))]
     )
 
@@ -148,13 +148,24 @@ def _entries(texts: _Texts, shared: np.ndarray) -> np.ndarray:
         used = out["left"] >= -offset if offset < 0 or i < step - 1 else out["right"] > offset
         source = place + offset + (0 if i < step - 1 else texts.width)
         out["bytes"][:, i] = np.where(used, texts.data[np.where(used, source, 0)], 0)
-    around = out["left"].astype(np.uint64) << np.uint64(8) | out["right"]
-    padded = np.zeros((len(out), -(-out["bytes"].shape[1] // 8) * 8), np.uint8)
-    padded[:, : out["bytes"].shape[1]] = out["bytes"]
+    return out
+
+
+def _surroundings(entries: np.ndarray) -> np.ndarray:
+    """A hash of the bytes on both sides of each anchor."""
+    around = entries["left"].astype(np.uint64) << np.uint64(8) | entries["right"]
+    padded = np.zeros((len(entries), -(-entries["bytes"].shape[1] // 8) * 8), np.uint8)
+    padded[:, : entries["bytes"].shape[1]] = entries["bytes"]
     for word in padded.view("<u8").T:
         around = _mixed(around, word)
-    out["around"] = around
-    return out
+    return around
+
+
+def _sorted(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by anchor, surroundings and id, and the hashes of the surroundings in that order."""
+    around = _surroundings(entries)
+    order = np.lexsort((entries["id"], around, entries["anchor"]))
+    return order, around[order]
 
 
 def _first_holders(classes: np.ndarray, step: int) -> np.ndarray:
@@ -190,9 +201,9 @@ def _first_holders(classes: np.ndarray, step: int) -> np.ndarray:
     return out
 
 
-def _judged(entries: np.ndarray, step: int, at_once: int = 1000) -> np.ndarray:
+def _judged(entries: np.ndarray, around: np.ndarray, step: int, at_once: int = 1000) -> np.ndarray:
     """Which strings of each entry a smaller id holds, as bits. Entries are sorted by anchor, surroundings and id."""
-    firsts, class_of = _groups(entries["anchor"], entries["around"])
+    firsts, class_of = _groups(entries["anchor"], around)
     classes = entries[firsts]
     starts, anchor_of = _groups(classes["anchor"])
     several = np.diff(np.append(starts, len(classes)))[anchor_of] > 1
@@ -265,8 +276,9 @@ def remove_repeated_strings(
         if rows.empty or replies.empty:
             return pd.DataFrame({"slice": [], "batch": [], "records": [], "removed": []})
         found = _entries(_Texts(rows, size), np.frombuffer(b"".join(replies["records"]), "<u8"))
-        found = found[np.lexsort((found["id"], found["around"], found["anchor"]))]
-        firsts, group = _groups(found["anchor"], found["around"])
+        order, around = _sorted(found)
+        found = found[order]
+        firsts, group = _groups(found["anchor"], around)
         later = found["id"] > found["id"][firsts][group]
         settled = _removed(found[later], _all_strings(found[later], step)).tobytes()
         out = sliced(key[0], found["anchor"][~later], found[~later])
@@ -276,9 +288,9 @@ def remove_repeated_strings(
     def compared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(r, entry) for r in rows["records"]]
         entries, batch = np.concatenate(parts), np.repeat(rows["batch"].to_numpy(), [len(p) for p in parts])
-        order = np.lexsort((entries["id"], entries["around"], entries["anchor"]))
+        order, around = _sorted(entries)
         entries, batch = entries[order], batch[order]
-        strings = _judged(entries, step)
+        strings = _judged(entries, around, step)
         names, found = _by_slice(batch[strings > 0], _removed(entries, strings))
         settled = rows[rows["removed"].map(len) > 0]
         return pd.DataFrame({"batch": [*names, *settled["batch"]], "removed": [*found, *settled["removed"]]})
