@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -99,20 +99,27 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def tokenized(docs: DataFrame, definition: str, end_id: int = 1) -> DataFrame:
-    """``doc_id, ids``: each whole text's token ids and ``end_id``, as little-endian 32-bit integers.
+Frames = Iterator[pd.DataFrame]
 
-    ``definition`` is the tokenizer's JSON text. Null and empty texts have ``end_id`` only.
-    """
+
+def _tokenizing(docs: DataFrame, definition: str, end_id: int) -> Callable[[Frames], Frames]:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Frames) -> Frames:
         encoder = _encoder(shared.value)
         for batch in sliced(batches):
             ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encoder(batch["text"].tolist())]
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "ids": ids})
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+    return encode
+
+
+def tokenized(docs: DataFrame, definition: str, end_id: int = 1) -> DataFrame:
+    """``doc_id, ids``: each whole text's token ids and ``end_id``, as little-endian 32-bit integers.
+
+    ``definition`` is the tokenizer's JSON text. Null and empty texts have ``end_id`` only.
+    """
+    return docs.select("doc_id", "text").mapInPandas(_tokenizing(docs, definition, end_id), "doc_id long, ids binary")
 
 
 class _Packer:
@@ -172,6 +179,19 @@ class _Packer:
         return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
 
 
+def _packing(size: int) -> Callable[[Frames], Frames]:
+    def run(batches: Frames) -> Frames:
+        packer = _Packer(size, TaskContext.get().partitionId() << 40)
+        for batch in sliced(batches):
+            for doc, ids in zip(batch["doc_id"].astype("Int64"), batch["ids"]):
+                packer.add(None if doc is pd.NA else int(doc), np.frombuffer(ids or b"", "<u4"))
+            yield packer.taken()
+        packer.finish()
+        yield packer.taken()
+
+    return run
+
+
 def pack(tokens: DataFrame, size: int = 2048) -> DataFrame:
     """Pieces of the documents in ``tokens`` (``doc_id, ids``), each placed in a sequence.
 
@@ -181,14 +201,10 @@ def pack(tokens: DataFrame, size: int = 2048) -> DataFrame:
     its own rows where they are, in their order, so read ``tokens`` from a table: a task
     that runs again then gives the same sequences.
     """
+    return tokens.select("doc_id", "ids").mapInPandas(_packing(size), PIECES)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = _Packer(size, TaskContext.get().partitionId() << 40)
-        for batch in sliced(batches):
-            for doc, ids in zip(batch["doc_id"].astype("Int64"), batch["ids"]):
-                packer.add(None if doc is pd.NA else int(doc), np.frombuffer(ids or b"", "<u4"))
-            yield packer.taken()
-        packer.finish()
-        yield packer.taken()
 
-    return tokens.select("doc_id", "ids").mapInPandas(run, PIECES)
+def pack_texts(docs: DataFrame, definition: str, size: int = 2048, end_id: int = 1) -> DataFrame:
+    """The same as :func:`pack` after :func:`tokenized`, in one pass, so one Python worker per task does both."""
+    encode, run = _tokenizing(docs, definition, end_id), _packing(size)
+    return docs.select("doc_id", "text").mapInPandas(lambda batches: run(encode(batches)), PIECES)

@@ -59,7 +59,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences of 2048 tokens."""
     definition = tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
-    pieces = packing.pack(packing.tokenized(read_table(spark, data_dir, "documents"), definition), size=2048)
+    pieces = packing.pack_texts(read_table(spark, data_dir, "documents"), definition, size=2048)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -100,3 +100,18 @@ def test_nearest_vectors_equal_brute_force(spark):
             best = sorted((-int(q @ v), i) for other, i, v in known if other != row)[:4]
             want += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_very_long_white_space():
+    coder = byte_bpe._coder(tokenizer_file("byte_bpe_multi_50k.tiktoken").read_bytes())[0]
+    for text in (" " * 120_000, "a" + " " * 120_000 + "b", "\n" * 110_000 + " x", "a " + "\t" * 130_000 + "\nb" + " " * 100_000):
+        assert byte_bpe.encoded_text(coder, text) == coder.encode_ordinary(text)
+    text = "a" + " " * 1_500_000 + "b"
+    assert coder.decode(byte_bpe.encoded_text(coder, text)) == text
+
+
+def test_packing_in_one_pass_gives_the_same_pieces(spark):
+    definition = tokenizer_file("word_bpe_49k.json").read_text()
+    docs = spark.createDataFrame([*enumerate(TEXTS * 3), (None, "no id")], "doc_id long, text string").coalesce(1)
+    both = packing.pack(packing.tokenized(docs, definition), size=64), packing.pack_texts(docs, definition, size=64)
+    assert both[0].collect() == both[1].collect()
