@@ -1,16 +1,17 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-The join is exact. Shingles get one global order, rare ones first. A shingle is at most as
-frequent as its rarest word, so the order follows from word counts over all documents, which
-take far less room than shingle counts. Two sets that are similar enough must share a shingle among
-the first few of that order (the prefix), so only prefixes are joined. Length,
-position and suffix filters then discard pairs whose overlap cannot suffice, and
-each remaining pair is verified once against the full sets.
+The join is exact. Shingles get one global order, rare ones first. Words and shingles of all
+documents are counted in tables of fixed size, where several may share a cell. A shingle is at
+most as frequent as its own cell and as its rarest word, so the smaller count places it. Any order gives
+the same links; a good one keeps passages that many documents share out of the prefixes. Two sets that
+are similar enough must share a shingle among the first few of that order (the prefix), so only
+prefixes are joined. Length, position and suffix filters then discard pairs whose overlap cannot
+suffice, and each remaining pair is verified once against the full sets.
 
 Equal sets are collapsed to one before the join. Within a large group of near
 copies, not every pair is formed: each round compares the sets that share a
 shingle with a few pivots, merges what is linked, and the last round forms only
-pairs whose documents are still in different components.
+pairs whose documents are still in different components, at the first shingle that they share.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from labelweave.llm.storage import written
 from labelweave.operators.components import component_roots
 from labelweave.session import maybe_broadcast
 
-# Cells of the word-frequency table that orders the shingles.
+# Cells of each of the two tables, of words and of shingles, that order the shingles.
 FREQUENCY_CELLS = 1 << 20
 # Pivots per shared shingle in the rounds before the one that forms all open pairs.
 PIVOT_ROUNDS = (1, 8)
@@ -38,34 +39,41 @@ PIVOT_ROUNDS = (1, 8)
 PARITY_BITS = 256
 
 
-def _cells(words: np.ndarray) -> np.ndarray:
+def _word_cells(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64)
 
 
-def word_frequencies(texts: DataFrame) -> np.ndarray:
-    """How many words of all ``texts`` fall into each of a fixed number of cells."""
+def _shingle_cells(grams: np.ndarray) -> np.ndarray:
+    return _word_cells(grams) + FREQUENCY_CELLS
+
+
+def cell_counts(texts: DataFrame, n: int) -> np.ndarray:
+    """How many words and ``n``-word shingles of all ``texts`` fall into each cell, words first."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FREQUENCY_CELLS, np.int64)
+        total = np.zeros(2 * FREQUENCY_CELLS, np.int64)
         for batch in sliced(batches):
-            words = np.concatenate(word_hashes(batch["text"].tolist()))
-            total += np.bincount(_cells(words), minlength=FREQUENCY_CELLS)
+            words = word_hashes(batch["text"].tolist())
+            cells = [_word_cells(w) for w in words] + [_shingle_cells(shingles(w, n)) for w in words]
+            total += np.bincount(np.concatenate(cells), minlength=2 * FREQUENCY_CELLS)
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": used, "n": total[used]})
+        for at in range(0, len(used), 100_000):
+            cells = used[at : at + 100_000]
+            yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
     cells = texts.mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
-    frequencies[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return frequencies
+    counts = np.zeros(2 * FREQUENCY_CELLS, np.int64)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return counts
 
 
-def _rare_first(words: np.ndarray, n: int, frequencies: np.ndarray) -> np.ndarray:
-    """A text's distinct shingles by the count of their rarest word, then by hash."""
+def _rare_first(words: np.ndarray, n: int, counts: np.ndarray) -> np.ndarray:
+    """A text's distinct shingles by their count or that of their rarest word, then by hash."""
     grams = shingles(words, n)
-    counts = frequencies[_cells(words)]
-    rarest = counts[: len(grams)]
-    for i in range(1, min(n, len(words))):
-        rarest = np.minimum(rarest, counts[i : i + len(grams)])
+    of_words = counts[_word_cells(words)]
+    rarest = counts[_shingle_cells(grams)]
+    for i in range(min(n, len(words))):
+        rarest = np.minimum(rarest, of_words[i : i + len(grams)])
     grams, first = np.unique(grams, return_index=True)
     return grams[np.argsort(rarest[first], kind="stable")]
 
@@ -76,13 +84,13 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     All columns but ``text`` are passed on; they hold whole numbers.
     """
     keys = [c for c in docs.columns if c != "text"]
-    frequencies = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs.select("text")))
+    counts = docs.sparkSession.sparkContext.broadcast(cell_counts(docs.select("text"), n))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in sliced(batches):
             rows = []
             for words in word_hashes(batch["text"].tolist()):
-                ordered = _rare_first(words, n, frequencies.value)
+                ordered = _rare_first(words, n, counts.value)
                 grams, size = np.sort(ordered), len(ordered)
                 first = ordered[: size - -(-percent * size // 100) + 1 if size else 0]
                 parity = np.bincount((grams >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
@@ -104,10 +112,24 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return written(docs.mapInPandas(sign, schema), "shingle-signatures")
 
 
+def _needed(percent: int) -> Column:
+    """How many shingles the sets ``a`` and ``b`` must have in common."""
+    return F.ceil(F.lit(percent) * (F.col("a.size") + F.col("b.size")) / (100 + percent))
+
+
+def _first_in_common(percent: int) -> Column:
+    """True where ``a`` and ``b``, if similar enough, share their first common shingle; rarely elsewhere.
+
+    The shingles before it differ, and what both sets have in common must fit into the rest of either.
+    """
+    rest = F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos"))
+    return F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)) & (rest >= _needed(percent))
+
+
 def _may_be_similar(percent: int) -> Column:
     """Length, position and suffix filters for the sets ``a`` and ``b`` that share a prefix shingle."""
     total = F.col("a.size") + F.col("b.size")
-    needed = F.ceil(F.lit(percent) * total / (100 + percent))
+    needed = _needed(percent)
     reachable = (
         F.least("a.pos", "b.pos") + 1 + F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos")) - 1
     )
@@ -124,10 +146,7 @@ def _may_be_similar(percent: int) -> Column:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``set_id, grams`` of the wanted sets, computed again from the rows with one document's id.
-
-    A set comes more than once if its document does.
-    """
+    """``set_id, grams`` of the wanted sets, each computed again from one document that has it."""
 
     def rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in sliced(batches):
@@ -137,11 +156,12 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             ]
             yield pd.DataFrame({"set_id": batch["set_id"], "grams": sets})[same]
 
-    texts = docs.select(F.col("doc_id").alias("of"), "text")
-    found = texts.join(maybe_broadcast(wanted), F.col("of").eqNullSafe(F.col("doc_id"))).select(
-        "set_id", "digest", "text"
-    )
-    return written(found.mapInPandas(rebuild, "set_id long, grams binary"), "shingle-sets")
+    texts = docs.select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "text")
+    same = (F.col("of_hash") == F.col("text_hash")) & F.col("of_id").eqNullSafe(F.col("doc_id"))
+    found = texts.join(maybe_broadcast(wanted), same).select("set_id", "digest", "text")
+    # Rows that repeat both id and text give their set more than once.
+    sets = found.mapInPandas(rebuild, "set_id long, grams binary").dropDuplicates(["set_id"])
+    return written(sets, "shingle-sets")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
@@ -157,7 +177,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, per
         return pd.Series(hits, dtype=bool)
 
     ids = pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct()
-    sets = _full_sets(docs, classes.select("set_id", "doc_id", "digest").join(ids, "set_id"), n)
+    sets = _full_sets(docs, classes.select("set_id", "doc_id", "text_hash", "digest").join(ids, "set_id"), n)
     x = sets.select(F.col("set_id").alias("x"), F.col("grams").alias("x_grams"))
     y = sets.select(F.col("set_id").alias("y"), F.col("grams").alias("y_grams"))
     return pairs.join(x, "x").join(y, "y").where(similar("x_grams", "y_grams")).select("x", "y")
@@ -165,7 +185,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, per
 
 def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, component`` over the distinct sets that are similar to another one."""
-    postings = classes.select("set_id", F.posexplode("prefix").alias("pos", "gram"))
+    postings = classes.select("set_id", "prefix", F.posexplode("prefix").alias("pos", "gram")).select(
+        "set_id", "pos", "gram", F.get("prefix", F.col("pos") - 1).alias("before")
+    )
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     sets = classes.select("set_id", F.col("n_shingles").alias("size"), "parity")
     live = written(postings.join(shared, "gram").join(sets, "set_id"), "shared-shingles")
@@ -181,7 +203,8 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
         )
         apart = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & filters
         if pivots is None:
-            pairs = placed.alias("a").join(placed.alias("b"), apart & (F.col("a.set_id") < F.col("b.set_id")))
+            once = _first_in_common(percent) & (F.col("a.set_id") < F.col("b.set_id"))
+            pairs = placed.alias("a").join(placed.alias("b"), apart & once)
         else:
             # One pivot per slot, so each row is shuffled once however many pivots there are. A lone
             # pivot is the same set for all shingles that it shares with a group.
@@ -204,17 +227,19 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
 
 def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The signatures of ``docs``, and ``digest, doc_id, component`` of each distinct set with shingles."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = _signatures(docs, n, percent)
     classes = written(
         signed.where("n_shingles > 0")
         .groupBy("digest")
         .agg(
-            F.min("doc_id").alias("doc_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("lowest"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("prefix").alias("prefix"),
             F.first("parity").alias("parity"),
         )
-        .withColumn("set_id", F.monotonically_increasing_id()),
+        .select("*", "lowest.doc_id", "lowest.text_hash", F.monotonically_increasing_id().alias("set_id"))
+        .drop("lowest"),
         "shingle-classes",
     )
     merged = _links(docs, classes, n, percent)
@@ -234,7 +259,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ``doc_id`` is kept and named only if its whole component has no other id.
     Rows that repeat an id are judged by their own texts. Other columns are ignored.
     """
-    signed, placed = _grouped(docs.select("doc_id", "text"), n, percent)
+    signed, placed = _grouped(docs, n, percent)
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(names, "component").select("digest", "component_id")
     return signed.join(named, "digest", "left").select(
@@ -251,8 +276,7 @@ def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     those that are near copies, and rows that repeat both stay together. If no document of a
     group has an id, a single row of it stays. Texts without words are in no group and stay.
     """
-    text_hash = F.xxhash64("text")
-    signed, placed = _grouped(docs.select("doc_id", "text", text_hash.alias("text_hash")), n, percent)
+    signed, placed = _grouped(docs, n, percent)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     sets = placed.select("digest", "component")
     lowest = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(rank).alias("first"))
@@ -267,7 +291,7 @@ def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
     listed = written(listed, "near-copies")
 
-    whole = docs.select(F.struct("*").alias("doc"), text_hash.alias("hash"))
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash"))
     kept = whole.join(maybe_broadcast(listed), same, "left_anti").select("doc.*")
     unnamed = (
