@@ -35,6 +35,8 @@ from labelweave.session import maybe_broadcast
 FREQUENCY_CELLS = 1 << 20
 # Pivots per shared shingle in the rounds before the one that forms all open pairs.
 PIVOT_ROUNDS = (1, 8)
+# Shingles before a shared one that are compared, so that a pair is rarely formed at a later shingle again.
+PRECEDING = 8
 # Bits of the parity signature behind the suffix filter.
 PARITY_BITS = 256
 
@@ -120,10 +122,10 @@ def _needed(percent: int) -> Column:
 def _first_in_common(percent: int) -> Column:
     """True where ``a`` and ``b``, if similar enough, share their first common shingle; rarely elsewhere.
 
-    The shingles before it differ, and what both sets have in common must fit into the rest of either.
+    None of the shingles just before it is common, and what both sets share must fit into the rest of either.
     """
     rest = F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos"))
-    return F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)) & (rest >= _needed(percent))
+    return (rest >= _needed(percent)) & ~F.arrays_overlap("a.before", "b.before")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -185,12 +187,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, per
 
 def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, component`` over the distinct sets that are similar to another one."""
-    postings = classes.select("set_id", "prefix", F.posexplode("prefix").alias("pos", "gram")).select(
-        "set_id", "pos", "gram", F.get("prefix", F.col("pos") - 1).alias("before")
-    )
+    postings = classes.select("set_id", F.posexplode("prefix").alias("pos", "gram"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    sets = classes.select("set_id", F.col("n_shingles").alias("size"), "parity")
-    live = written(postings.join(shared, "gram").join(sets, "set_id"), "shared-shingles")
+    sets = classes.select("set_id", F.col("n_shingles").alias("size"), "parity", "prefix")
+    before = F.slice("prefix", F.greatest(F.col("pos") - PRECEDING, F.lit(0)) + 1, F.least("pos", F.lit(PRECEDING)))
+    placed = postings.join(shared, "gram").join(sets, "set_id").withColumn("before", before).drop("prefix")
+    live = written(placed, "shared-shingles")
     links = docs.sparkSession.createDataFrame([], "x long, y long")
     judged = links
     merged = links.select(F.col("x").alias("node"), F.col("y").alias("component"))
@@ -208,6 +210,7 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFra
         else:
             # One pivot per slot, so each row is shuffled once however many pivots there are. A lone
             # pivot is the same set for all shingles that it shares with a group.
+            placed = placed.drop("before")
             slot = F.pmod(F.xxhash64("gram", "set_id"), F.lit(pivots))
             chosen = placed.groupBy("gram", slot.alias("slot")).agg(
                 F.min_by(F.struct(*placed.columns), F.xxhash64("set_id")).alias("p")
