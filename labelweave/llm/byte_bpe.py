@@ -91,20 +91,31 @@ def stitched_pieces(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> D
     )
 
 
-def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_chars: int = 1_000) -> DataFrame:
-    """``doc_id, ids`` for every row: its whole text's token ids as little-endian 32-bit integers.
+def text_encoder(spark: SparkSession, ranks: bytes) -> Callable[[str | None], bytes]:
+    """A function for use in tasks, from a text to its token ids as little-endian 32-bit integers."""
+    shared = spark.sparkContext.broadcast(ranks)
+    return lambda text: np.array(encoded_text(_coder(shared.value)[0], text or ""), "<u4").tobytes()
 
-    ``ranks`` is the content of a rank file. No special tokens are used: their strings are
-    ordinary text. Null and empty texts have no ids. Texts of more than ``chunk_chars``
-    characters are encoded in pieces. Read ``docs`` from a table, so that rows keep their place.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+def _ids_column(spark: SparkSession, ranks: bytes) -> Callable[[str], Column]:
+    encoded = text_encoder(spark, ranks)
 
     @pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        coder, _ = _coder(shared.value)
-        return texts.map(lambda t: np.array(encoded_text(coder, t or ""), "<u4").tobytes())
+        return pd.Series([encoded(t) for t in texts], dtype=object)
+
+    return ids
+
+
+def long_texts_encoded(
+    docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_chars: int = 1_000
+) -> DataFrame:
+    """``doc_id, text, ids`` for every row: the ids of texts over ``chunk_chars`` characters, encoded in pieces.
 
+    Other rows keep their text and have null ``ids``, for a step that runs :func:`text_encoder`
+    beside its own work. Read ``docs`` from a table, so that rows keep their place.
+    """
+    ids = _ids_column(docs.sparkSession, ranks)
     texts = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     pieces = stitched_pieces(
@@ -114,9 +125,21 @@ def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_cha
         pieces.select("row", "doc_id", "piece", ids("text").alias("ids"))
         .groupBy("row", "doc_id")
         .agg(F.expr("listagg(ids) within group (order by piece)").alias("ids"))
-        .select("doc_id", "ids")
+        .select("doc_id", F.lit(None).cast("string").alias("text"), "ids")
     )
-    return texts.where(~long).select("doc_id", ids("text").alias("ids")).unionByName(joined)
+    return texts.where(~long).withColumn("ids", F.lit(None).cast("binary")).unionByName(joined)
+
+
+def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_chars: int = 1_000) -> DataFrame:
+    """``doc_id, ids`` for every row: its whole text's token ids as little-endian 32-bit integers.
+
+    ``ranks`` is the content of a rank file. No special tokens are used: their strings are
+    ordinary text. Null and empty texts have no ids. Texts of more than ``chunk_chars``
+    characters are encoded in pieces. Read ``docs`` from a table, so that rows keep their place.
+    """
+    ids = _ids_column(docs.sparkSession, ranks)
+    partly = long_texts_encoded(docs, ranks, chunk_chars, overlap_chars)
+    return partly.select("doc_id", F.coalesce("ids", ids("text")).alias("ids"))
 
 
 def decoder(spark: SparkSession, ranks: bytes) -> Callable[[Column], Column]:
