@@ -107,15 +107,10 @@ def _ids_column(spark: SparkSession, ranks: bytes) -> Callable[[str], Column]:
     return ids
 
 
-def long_texts_encoded(
-    docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_chars: int = 1_000
-) -> DataFrame:
-    """``doc_id, text, ids`` for every row: the ids of texts over ``chunk_chars`` characters, encoded in pieces.
-
-    Other rows keep their text and have null ``ids``, for a step that runs :func:`text_encoder`
-    beside its own work. Read ``docs`` from a table, so that rows keep their place.
-    """
-    ids = _ids_column(docs.sparkSession, ranks)
+def _short_and_long(
+    docs: DataFrame, ids: Callable[[str], Column], chunk_chars: int, overlap_chars: int
+) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, text`` of the texts up to ``chunk_chars``, and ``doc_id, ids`` of the others, encoded in pieces."""
     texts = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     pieces = stitched_pieces(
@@ -125,9 +120,21 @@ def long_texts_encoded(
         pieces.select("row", "doc_id", "piece", ids("text").alias("ids"))
         .groupBy("row", "doc_id")
         .agg(F.expr("listagg(ids) within group (order by piece)").alias("ids"))
-        .select("doc_id", F.lit(None).cast("string").alias("text"), "ids")
+        .select("doc_id", "ids")
     )
-    return texts.where(~long).withColumn("ids", F.lit(None).cast("binary")).unionByName(joined)
+    return texts.where(~long), joined
+
+
+def long_texts_encoded(
+    docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_chars: int = 1_000
+) -> DataFrame:
+    """``doc_id, text, ids`` for every row: the ids of texts over ``chunk_chars`` characters, encoded in pieces.
+
+    Other rows keep their text and have null ``ids``, for a step that runs :func:`text_encoder`
+    beside its own work. Read ``docs`` from a table, so that rows keep their place.
+    """
+    short, long = _short_and_long(docs, _ids_column(docs.sparkSession, ranks), chunk_chars, overlap_chars)
+    return short.unionByName(long, allowMissingColumns=True)
 
 
 def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_chars: int = 1_000) -> DataFrame:
@@ -138,8 +145,8 @@ def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = 50_000, overlap_cha
     characters are encoded in pieces. Read ``docs`` from a table, so that rows keep their place.
     """
     ids = _ids_column(docs.sparkSession, ranks)
-    partly = long_texts_encoded(docs, ranks, chunk_chars, overlap_chars)
-    return partly.select("doc_id", F.coalesce("ids", ids("text")).alias("ids"))
+    short, long = _short_and_long(docs, ids, chunk_chars, overlap_chars)
+    return short.select("doc_id", ids("text").alias("ids")).unionByName(long)
 
 
 def decoder(spark: SparkSession, ranks: bytes) -> Callable[[Column], Column]:
