@@ -12,6 +12,7 @@ import pytest
 from labelweave.jobs import corpus as jc
 from labelweave.jobs import graph as jg
 from labelweave.jobs import state as js
+from labelweave.operators.learning import line_source_classifier
 from labelweave.sources.membership import parse_membership
 from labelweave.sources.tables import read_table
 from tests import model
@@ -281,3 +282,14 @@ def test_reports_keep_each_key_in_one_sorted_file(spark, sf001, scratch_dir):
         assert keys == sorted(keys)
         for label, _ in keys:
             assert seen.setdefault(label, part) == part
+
+
+def test_classifier_compares_sources_across_tasks(spark):
+    """Eight sources, three to a task: every line still gets the likeliest of all, the first one where two are equal."""
+    words = {f"s{i}": ["common", f"w{i // 2 * 2 if i == 7 else i}"] for i in range(8)}
+    rows = [(s, f"{s}.txt", n, " ".join(w)) for s, w in words.items() for n in range(1, 21)] + [("s0", "s0.txt", 30, "")]
+    corpus = spark.createDataFrame(rows, "source string, file_name string, line_no long, text string")
+    run = line_source_classifier(corpus, sources_per_task=3)
+    got = {(r.file_name, r.line_no): r.predicted_source for r in run.predictions.collect()}
+    assert got == {(f"{s}.txt", n): "s6" if s == "s7" else s for s in words for n in (10, 20)}
+    assert run.accuracy == 7 / 8
