@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelweave.operators import mentions as mn
-from labelweave.session import HadoopFiles, maybe_broadcast
+from labelweave.session import HadoopFiles, checkpoint, maybe_broadcast
 from labelweave.sources.corpus import token_occurrences
 
 
@@ -63,9 +63,12 @@ class VersionedTables:
 
 
 def streaming_mention_counts(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """Streaming ``label, source, mentions`` from a stream of corpus rows."""
+    """Streaming ``label, source, mentions`` from a stream of corpus rows.
+
+    ``members`` is computed once, not again in every micro-batch.
+    """
     unique = lines.dropDuplicates(["file_name", "line_no"])
-    names = maybe_broadcast(members.select(F.col("node").alias("token"), "label"))
+    names = maybe_broadcast(checkpoint(members.select(F.col("node").alias("token"), "label")))
     hits = token_occurrences(unique).join(names, "token")
     return hits.groupBy("label", "source").agg(F.count(F.lit(1)).alias("mentions"))
 
