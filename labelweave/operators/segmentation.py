@@ -3,14 +3,15 @@
 A line is read from its start. Where names begin, the longest counts and reading goes on behind it. A name
 doesn't count where it would cut a word in Latin letters: ``Ana`` is no name in ``Anabel``, but 狄云 is one in 狄云的.
 
-Up to ``broadcast_max_rows`` names are searched with one automaton per Python worker, in a single pass over
-each line. With more, every place of a line is joined with the names that begin like the text there.
+Up to ``table_max_rows`` names are kept in a table in each task, which looks up every place of a line in a single
+pass. With more, every place of a line is joined with the names that begin like the text there.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterable
+from typing import Iterator
 
 import pandas as pd
 import regex
@@ -22,8 +23,8 @@ from pyspark.sql.types import LongType, StringType, StructType
 from labelweave.functions import WHITESPACE_CLASS
 from labelweave.session import row_count_at_most
 
-# An automaton takes about a kilobyte per name.
-AUTOMATON_MAX_ROWS = 200_000
+# A name takes about 150 bytes of a task's memory.
+TABLE_MAX_ROWS = 8_000_000
 
 _SEGMENTED = StructType().add("text", StringType()).add("names", LongType())
 _LATIN = regex.compile(r"[\p{Script=Latin}&&\p{L}]", regex.V1)
@@ -62,29 +63,32 @@ def spaced(text: str, found: Iterable[tuple[int, int]]) -> tuple[str, int]:
     return "".join([*parts, text[done:]]), names
 
 
-@functools.lru_cache(2)
-def _automaton(names: tuple[str, ...]):
-    from ahocorasick import Automaton
-
-    automaton = Automaton()
+def _lengths_by_head(names: Iterable[str], head: int) -> dict[str, tuple[int, ...]]:
+    """The first ``head`` characters of the names, and how long the names are that begin so."""
+    lengths: dict[str, tuple[int, ...]] = {}
     for name in names:
-        automaton.add_word(name, len(name))
-    automaton.make_automaton()
-    return automaton
+        known = lengths.get(name[:head], ())
+        if len(name) not in known:
+            lengths[name[:head]] = (*known, len(name))
+    return lengths
 
 
-def _with_automaton(lines: DataFrame, names: DataFrame) -> Column:
-    known = tuple(sorted(names.toPandas()["name"]))
-    shared = lines.sparkSession.sparkContext.broadcast(known)
+def _with_table(lines: DataFrame, names: DataFrame) -> Column:
+    shared = lines.sparkSession.sparkContext.broadcast(names.toPandas()["name"].to_list())
 
     @pandas_udf(_SEGMENTED)
-    def segmented(texts: pd.Series) -> pd.DataFrame:
-        automaton = _automaton(shared.value) if shared.value else None
-        rows = []
-        for text in texts:
-            found = automaton.iter(text) if automaton and text else ()
-            rows.append((None, 0) if text is None else spaced(text, ((end + 1 - n, end + 1) for end, n in found)))
-        return pd.DataFrame(rows, columns=["text", "names"])
+    def segmented(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = frozenset(shared.value)
+        head = min(map(len, known), default=1)
+        lengths = _lengths_by_head(known, head)
+
+        def places(text: str) -> list[tuple[int, int]]:
+            starts = [i for i in range(len(text) - head + 1) if text[i : i + head] in lengths]
+            return [(i, i + n) for i in starts for n in lengths[text[i : i + head]] if text[i : i + n] in known]
+
+        for texts in batches:
+            rows = [(None, 0) if text is None else spaced(text, places(text)) for text in texts]
+            yield pd.DataFrame(rows, columns=["text", "names"])
 
     return segmented("text")
 
@@ -112,7 +116,7 @@ def _joined_places(lines: DataFrame, names: DataFrame, key: list[str]) -> DataFr
     return hits.groupBy(*key).agg(F.collect_list(place).alias("places"))
 
 
-def segment_lines(lines: DataFrame, names: DataFrame, automaton_max_rows: int = AUTOMATON_MAX_ROWS) -> DataFrame:
+def segment_lines(lines: DataFrame, names: DataFrame, table_max_rows: int = TABLE_MAX_ROWS) -> DataFrame:
     """``lines`` with blanks set around every name in ``text``, plus ``names``: how many were found.
 
     ``lines`` has one row per ``file_name, line_no``; ``names`` has a column ``node``. Matching is exact. No blank is added
@@ -122,8 +126,8 @@ def segment_lines(lines: DataFrame, names: DataFrame, automaton_max_rows: int =
     usable = F.col("node").isNotNull() & (F.col("node") != "") & ~F.regexp_like("node", F.lit(WHITESPACE_CLASS))
     distinct = names.where(usable).select(F.col("node").alias("name")).distinct()
     others = [c for c in lines.columns if c not in ("text", "names")]
-    if row_count_at_most(distinct, automaton_max_rows):
-        found = lines.select(*others, _with_automaton(lines, distinct).alias("segmented"))
+    if row_count_at_most(distinct, table_max_rows):
+        found = lines.select(*others, _with_table(lines, distinct).alias("segmented"))
     else:
         key = ["file_name", "line_no"]
         placed = lines.join(_joined_places(lines, distinct, key), key, "left")

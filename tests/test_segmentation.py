@@ -86,3 +86,14 @@ def test_mentions_stay_whole_tokens(spark, odd):
     tokens = {k: r.text.translate(dict.fromkeys(map(ord, BLANKS), " ")).split(" ") for k, r in text.items()}
     assert all(m.node in tokens[m.file_name, m.line_no] for m in mentions)
     assert sum(r.names for r in text.values()) > len(mentions)
+
+
+def test_many_names_need_no_join(spark, capsys):
+    """A join with the names would make a row of every place in every line."""
+    lines = spark.createDataFrame([("f", 1, "xn7,n299999")], "file_name string, line_no long, text string")
+    names = spark.range(300_000).selectExpr("concat('n', id) AS node")
+    got = segment_lines(lines, names)
+    assert [(r.text, r.names) for r in got.collect()] == [("xn7, n299999", 1)]
+    capsys.readouterr()
+    got.explain()
+    assert "Join" not in capsys.readouterr().out
