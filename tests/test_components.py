@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from labelweave.operators.components import component_roots, connected_components
+from labelweave.operators.components import _merged, component_roots, connected_components
 
 
 def test_long_chain_is_one_component(spark):
@@ -30,3 +30,11 @@ def test_self_loop_alone_and_no_edges(spark):
     loop = spark.createDataFrame([("x", "x")], "src string, dst string")
     assert [tuple(r) for r in connected_components(loop).collect()] == [("x", "x", 1)]
     assert connected_components(loop.limit(0)).collect() == []
+
+
+def test_dense_parts_are_merged_at_once(spark):
+    """Where all nodes know each other, no edge is left for further rounds."""
+    pairs = [(base + i, base + j) for base in (0, 100) for i in range(20) for j in range(i)]
+    low, left = _merged(spark.createDataFrame(pairs, "a long, b long"))
+    assert left.count() == 0
+    assert {(r.node, r.low) for r in low.collect()} == {(base + i, base) for base in (0, 100) for i in range(20)}
