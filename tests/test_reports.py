@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ import pytest
 from labelweave.jobs import corpus as jc
 from labelweave.jobs import graph as jg
 from labelweave.jobs import state as js
+from labelweave.operators.corpus_reports import duplicate_corpus_rows
 from labelweave.operators.learning import line_source_classifier
 from labelweave.sources.membership import parse_membership
 from labelweave.sources.tables import read_table
@@ -293,3 +295,12 @@ def test_classifier_compares_sources_across_tasks(spark):
     got = {(r.file_name, r.line_no): r.predicted_source for r in run.predictions.collect()}
     assert got == {(f"{s}.txt", n): "s6" if s == "s7" else s for s in words for n in (10, 20)}
     assert run.accuracy == 7 / 8
+
+
+def test_repeated_texts_are_grouped_without_the_texts(spark, capsys):
+    rows = [("f", 1, "long " * 99), ("f", 2, "long " * 99), ("f", 3, "other"), ("g", 4, "other"), ("g", 5, ""), ("g", 6, "")]
+    got = duplicate_corpus_rows(spark.createDataFrame(rows, "file_name string, line_no long, text string"))
+    assert [tuple(r) for r in got.collect()] == [("repeated_text", "f", 1, 2)]
+    capsys.readouterr()
+    got.explain()
+    assert not re.search(r"hashpartitioning\([^)]*text#", capsys.readouterr().out)
