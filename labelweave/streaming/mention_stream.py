@@ -50,7 +50,7 @@ class VersionedTables:
         """``foreachBatch`` callback: ``counts`` is the complete count table."""
         attempt = uuid.uuid4().hex
         counts.write.mode("errorifexists").parquet(self._path("counts", batch_id, attempt))
-        saved = self.spark.read.parquet(self._path("counts", batch_id, attempt))
+        saved = self.spark.read.schema(counts.schema).parquet(self._path("counts", batch_id, attempt))
         mn.dominant_source(saved).write.mode("errorifexists").parquet(self._path("attribution", batch_id, attempt))
         self.fs.touch(os.path.join(self.out_dir, "_commits", f"{batch_id}-{attempt}"))
 
