@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from labelweave.operators.links import graph_nodes
-from labelweave.session import BROADCAST_MAX_ROWS, HadoopFiles, checkpoint, scratch_path
+from labelweave.operators.propagation import initial_labels
+from labelweave.session import bucketed_table, checkpoint, drop_bucketed_table
+
+
+def pass_on(shares: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``id, dangling, before, inflow``: each node's rank and what it gets from others.
+
+    ``shares(src, dst, share)`` and ``ranks(id, dangling, rank)`` are stored in the same buckets, by source and
+    by node. They meet where they are read, so only the sums per target are shuffled, and none goes through the driver.
+    """
+    sent = shares.join(ranks.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
+    sums = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
+    return ranks.join(sums.hint("shuffle_hash"), "id", "left").select(
+        "id", "dangling", F.col("rank").alias("before"), F.coalesce("inflow", F.lit(0.0)).alias("inflow")
+    )
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -21,48 +34,38 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     share, all later changes together are at most ``tolerance`` times the exact value.
     """
     spark = edges.sparkSession
-    files = HadoopFiles(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = checkpoint(initial_labels(edges).withColumnRenamed("label", "id"))
     carrying = edges.where("weight > 0").groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
     totals = carrying.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = checkpoint(
-        carrying.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
-    )
-    nodes = checkpoint(
-        graph_nodes(edges)
-        .join(shares.select(F.col("src").alias("node")).distinct().withColumn("carries", F.lit(True)), "node", "left")
-        .select("node", F.col("carries").isNull().alias("dangling"))
+    numbered = (
+        carrying.join(totals, "src")
+        .join(ids.select(F.col("node").alias("src"), F.col("id").alias("u")), "src")
+        .join(ids.select(F.col("node").alias("dst"), F.col("id").alias("v")), "dst")
+        .select(F.col("u").alias("src"), F.col("v").alias("dst"), (F.col("weight") / F.col("total")).alias("share"))
     )
+    shares, *shares_table = bucketed_table(numbered.repartition(parts, "src"), "src", parts, "shares")
+    senders = shares.select(F.col("src").alias("id")).distinct().withColumn("carries", F.lit(True))
+    nodes = checkpoint(ids.join(senders, "id", "left").select("id", F.col("carries").isNull().alias("dangling")))
     counts = nodes.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
     n = int(counts[0])
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("pagerank"))
-    base = (1 - damping) / n
-    ranks, lost, path = nodes.withColumn("rank", F.lit(1.0 / n)), counts[1] / n, None
+        return ids.select("node", F.lit(0.0).alias("pagerank"))
+    base, lost = (1 - damping) / n, counts[1] / n
+    start = nodes.withColumn("rank", F.lit(1.0 / n)).repartition(parts, "id")
+    ranks, *table = bucketed_table(start, "id", parts, "ranks")
     while True:
-        current = ranks.select(F.col("node").alias("src"), "rank")
-        flow = shares.join(F.broadcast(current) if n <= BROADCAST_MAX_ROWS else current, "src").select(
-            F.col("dst").alias("node"),
-            (F.col("rank") * F.col("share")).alias("inflow"),
-            F.lit(None).cast("double").alias("before"),
-            F.lit(None).cast("boolean").alias("dangling"),
-        )
-        own = ranks.select("node", F.lit(0.0).alias("inflow"), F.col("rank").alias("before"), "dangling")
-        step = (
-            flow.unionByName(own)
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.max("before").alias("before"), F.max("dangling").alias("dangling"))
-            .withColumn("rank", F.lit(base) + damping * (F.col("inflow") + F.lit(lost / n)))
-        )
+        step = pass_on(shares, ranks).withColumn("rank", F.lit(base) + damping * (F.col("inflow") + F.lit(lost / n)))
         seen = Observation()
         observed = step.observe(
             seen,
             F.max(F.abs(F.col("rank") - F.col("before"))).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("lost"),
         )
-        previous, path = path, scratch_path(spark, "pagerank")
-        observed.select("node", "dangling", "rank").write.parquet(path)
-        if previous:
-            files.delete(previous)
-        ranks, lost = spark.read.parquet(path), seen.get["lost"]
+        previous = table
+        ranks, *table = bucketed_table(observed.select("id", "dangling", "rank"), "id", parts, "ranks")
+        drop_bucketed_table(spark, *previous)
+        lost = seen.get["lost"]
         if seen.get["change"] <= tolerance * base:
-            return ranks.select("node", F.col("rank").alias("pagerank"))
+            drop_bucketed_table(spark, *shares_table)
+            return ids.join(ranks, "id").select("node", F.col("rank").alias("pagerank"))

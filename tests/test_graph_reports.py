@@ -7,8 +7,9 @@ import pytest
 
 from labelweave.operators.community_comparison import community_changes, sizes_by_component
 from labelweave.operators.components import connected_components
-from labelweave.operators.importance import pagerank
+from labelweave.operators.importance import pagerank, pass_on
 from labelweave.operators.name_variants import rewire, unified_names
+from labelweave.session import bucketed_table
 
 EDGES = "src string, dst string, weight decimal(28,12)"
 
@@ -50,6 +51,16 @@ def test_pagerank_without_edges(spark):
     assert pagerank(edges(spark, []).limit(0)).collect() == []
 
 
+def test_pagerank_rounds_shuffle_only_sums_and_broadcast_nothing(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = spark.createDataFrame([(0, 1, 1.0), (1, 0, 0.5), (1, 2, 0.5)], "src long, dst long, share double")
+    nodes = spark.createDataFrame([(0, False, 0.4), (1, False, 0.4), (2, True, 0.2)], "id long, dangling boolean, rank double")
+    step = pass_on(bucketed_table(links, "src", parts, "test")[0], bucketed_table(nodes, "id", parts, "test")[0])
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("Exchange") == 1
+    assert {r.id: round(r.inflow, 9) for r in step.collect()} == {0: 0.2, 1: 0.4, 2: 0.2}
+
+
 def test_variants_take_the_most_linked_spelling(spark):
     rows = [("Kavel", "Oma", 1), ("kavel ", "Oma", 2), ("Kavel", "kavel", 0.5), ("OMA　", "oma", 1), ("Kavel,jr", "Oma", 1)]
     graph = edges(spark, rows)
