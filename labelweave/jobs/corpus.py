@@ -127,12 +127,13 @@ def membership_vs_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_unassigned_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph nodes missing from the membership report, labelled by their out-neighbours' vote."""
-    members = _members(spark, data_dir)
+    members = checkpoint(_members(spark, data_dir))
     edges = clean_links(read_table(spark, data_dir, "name_links"))
-    missing = graph_nodes(edges).join(members.select("node"), "node", "left_anti")
-    votes = prop.label_votes(
-        edges.join(missing.select(F.col("node").alias("src")), "src", "left_semi"), members
-    )
+    # The nodes are stored before members are taken out, so that each is compared once and not once per link.
+    nodes = checkpoint(graph_nodes(edges))
+    missing = checkpoint(nodes.join(members.select("node"), "node", "left_anti"))
+    voters = maybe_broadcast(missing.select(F.col("node").alias("src")))
+    votes = prop.label_votes(edges.join(voters, "src", "left_semi"), members)
     winners = prop.pick_labels(votes)
     return missing.join(winners, "node", "left").select(
         "node", "label", F.col("score").cast("decimal(38,12)").alias("score")

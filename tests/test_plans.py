@@ -79,3 +79,20 @@ def test_round_over_bucketed_tables_has_no_exchange(spark, sf001):
     finally:
         drop_bucketed_table(spark, name, path)
         graph_.release(spark)
+
+
+def test_only_links_of_unassigned_nodes_are_counted(spark, scratch_dir):
+    """Two made-up characters that the report lacks; only their links are kept, where they are read."""
+    members = spark.createDataFrame([("m", 1, "4 Ana"), ("m", 2, "4 Bo"), ("m", 3, "5 Cy")], "file_name string, line_no long, line string")
+    members.write.parquet(f"{scratch_dir}/membership_lines.parquet")
+    links = [("Dan", "Ana", 0.3), ("Dan", "Bo", 0.2), ("Dan", "Cy", 0.4), ("Eve", "Dan", 1.0), ("Ana", "Cy", 1.0)]
+    spark.createDataFrame(links, "src string, dst string, weight double").write.parquet(f"{scratch_dir}/name_links.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled = corpus.label_unassigned_nodes(spark, scratch_dir)
+        semi = [line for line in plan_text(labelled).split("\n") if "LeftSemi" in line]
+        assert len(semi) == 1 and "BroadcastHashJoin" in semi[0]
+        assert {(r.node, r.label, r.score and float(r.score)) for r in labelled.collect()} == {("Dan", 4, 0.5), ("Eve", None, None)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
