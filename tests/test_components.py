@@ -38,3 +38,16 @@ def test_dense_parts_are_merged_at_once(spark):
     low, left = _merged(spark.createDataFrame(pairs, "a long, b long"))
     assert left.count() == 0
     assert {(r.node, r.low) for r in low.collect()} == {(base + i, base) for base in (0, 100) for i in range(20)}
+
+
+def test_merges_keep_small_tables_in_few_partitions(spark):
+    """However many partitions a shuffle has, what a merge leaves needs no more than the edges before it."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    edges = spark.createDataFrame([(i + 1, i) for i in range(40)], "a long, b long").coalesce(1)
+    spark.conf.set(name, "false")
+    try:
+        low, left = _merged(edges)
+        assert left.rdd.getNumPartitions() == 1
+        assert low.rdd.getNumPartitions() <= 2
+    finally:
+        spark.conf.unset(name)
