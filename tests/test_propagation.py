@@ -222,3 +222,16 @@ def test_more_edges_get_more_buckets(spark, monkeypatch):
     graph = prop.prepare_graph(edges_of(spark, TWO_CLIQUES), broadcast_labels=True)
     assert graph.buckets == 13
     graph.release(spark)
+
+
+def test_rounds_join_numbers_and_add_whole_numbers(spark):
+    """Names and decimals come back only where a weight is too large for exact whole numbers."""
+    edges = edges_of(spark, TWO_CLIQUES)
+    graph = prop.numbered_graph(edges, prop.initial_labels(edges))
+    assert graph.mode == "local" and dict(graph.cold.dtypes) == {"src": "bigint", "dst": "bigint", "weight": "bigint"}
+    graph.release(spark)
+    large = edges_of(spark, [("a", "b", "9000000.5"), ("a", "c", "9000000.4"), ("b", "c", "1"), ("c", "b", "1")])
+    graph = prop.prepare_graph(large, broadcast_labels=True)
+    assert dict(graph.cold.dtypes)["weight"].startswith("decimal")
+    graph.release(spark)
+    assert labels_of(prop.propagate(large, max_iter=1)) == {"a": 1, "b": 2, "c": 1}
