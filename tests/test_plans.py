@@ -6,6 +6,7 @@ import pytest
 
 from labelweave.jobs import changes, corpus, graph
 from labelweave.operators import propagation as prop
+from labelweave.operators.corpus_reports import cooccurrence_links
 from labelweave.operators.links import clean_links
 from labelweave.operators.mentions import match_mentions, mention_counts
 from labelweave.sources.tables import read_table
@@ -96,3 +97,21 @@ def test_only_links_of_unassigned_nodes_are_counted(spark, scratch_dir):
         assert {(r.node, r.label, r.score and float(r.score)) for r in labelled.collect()} == {("Dan", 4, 0.5), ("Eve", None, None)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_cooccurring_pairs_are_not_shuffled_again_for_their_totals(spark):
+    """Three made-up names on two lines; the totals come from the lines and are small enough to broadcast."""
+    rows = [("f", 1, "Ana"), ("f", 1, "Bo"), ("f", 1, "Cy"), ("f", 2, "Ana"), ("f", 2, "Bo"), ("f", 2, "Bo"), ("f", 3, "Cy")]
+    mentions = spark.createDataFrame(rows, "file_name string, line_no long, node string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = cooccurrence_links(mentions)
+        assert "BroadcastHashJoin" in plan_text(links) and "hashpartitioning(src" not in plan_text(links)
+        got = {(r.src, r.dst, r.lines, float(r.weight)) for r in links.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {
+        ("Ana", "Bo", 2, 0.666666), ("Ana", "Cy", 1, 0.333333), ("Bo", "Ana", 2, 0.666666),
+        ("Bo", "Cy", 1, 0.333333), ("Cy", "Ana", 1, 0.5), ("Cy", "Bo", 1, 0.5),
+    }
