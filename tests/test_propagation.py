@@ -235,3 +235,17 @@ def test_rounds_join_numbers_and_add_whole_numbers(spark):
     assert dict(graph.cold.dtypes)["weight"].startswith("decimal")
     graph.release(spark)
     assert labels_of(prop.propagate(large, max_iter=1)) == {"a": 1, "b": 2, "c": 1}
+
+
+def test_repeated_edges_are_merged_in_their_buckets(spark):
+    """The edges are shuffled once, as numbers; their repeats add up where they meet."""
+    edges = edges_of(spark, [("a", "b", "1"), ("a", "b", "2"), ("b", "c", "1"), ("c", "a", "0.5")])
+    graph = prop.numbered_graph(edges, prop.initial_labels(edges))
+    ids = {r["node"]: r["id"] for r in graph.names.collect()}
+    assert sorted(ids.values()) == [0, 1, 2]
+    rows = graph.cold if graph.hot is None else graph.cold.unionByName(graph.hot)
+    unit = 10**12
+    assert {tuple(r) for r in rows.select("src", "dst", "weight").collect()} == {
+        (ids["a"], ids["b"], 3 * unit), (ids["b"], ids["c"], unit), (ids["c"], ids["a"], unit // 2)
+    }
+    graph.release(spark)
